@@ -111,3 +111,10 @@ def half_day(hour: Column) -> Column:
 def month_start(ts) -> Column:
     """First day of the calendar month of a timestamp or date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp (wall clock)."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * (24 * MICROS_PER_HOUR) + time_of_day_micros(ts)
