@@ -20,18 +20,26 @@ from starmart.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row position
 
 
-def assign_dense_keys(members: DataFrame, order_by: str, key: str) -> DataFrame:
+def assign_dense_keys(members: DataFrame, order_by: str, key: str,
+                      scratch: str | None = None) -> DataFrame:
     """Number distinct ``members`` 1..N by ``order_by`` ascending, null last.
 
     ``members`` must not repeat a value of ``order_by``; the result has
     ``key`` (bigint) first, then the members' columns.  Keys depend only on
-    the values, never on partitioning.
+    the values, never on partitioning.  With ``scratch`` (a folder the
+    caller owns and removes) the numbered members are written there instead
+    of to the checkpoint folder.
     """
-    ensure_checkpoint_dir(members.sparkSession)
-    numbered = (members
-                .orderBy(F.col(order_by).asc_nulls_last())
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    ordered = (members
+               .orderBy(F.col(order_by).asc_nulls_last())
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    if scratch:
+        path = f"{scratch.rstrip('/')}/{key}"
+        ordered.write.mode("overwrite").parquet(path)
+        numbered = members.sparkSession.read.parquet(path)
+    else:
+        ensure_checkpoint_dir(members.sparkSession)
+        numbered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     position = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
