@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import assign_dense_keys
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null matches null (grouping semantics), keeping one copy of each key."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _same(a: list[Column], b: list[Column]) -> Column:
     """Null-safe equality of two column lists (null equals null; text compared exactly)."""
     return reduce(lambda x, y: x & y, [x.eqNullSafe(y) for x, y in zip(a, b)])
@@ -146,9 +155,14 @@ def change_feed(extracts: DataFrame, key: str, tracked: list[str], as_of_col: st
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column],
-                   value_cols: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per key (a struct max, combined map-side)."""
+                   value_cols: list[str], count_as: str | None = None) -> DataFrame:
+    """The row with the greatest ``order`` per key (a struct max, combined map-side).
+
+    With ``count_as``, also the number of rows per key.  Null keys form groups.
+    """
     best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                           *[F.col(c).alias(c) for c in value_cols]))
-    return rows.groupBy(*keys).agg(best.alias("_best")).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in value_cols])
+    aggs = [best.alias("_best")] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
+    return rows.groupBy(*keys).agg(*aggs).select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in value_cols],
+        *([count_as] if count_as else []))

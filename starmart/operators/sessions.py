@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.history import null_safe_join
+
 from starmart.functions.calendar import MICROS_PER_HOUR, epoch_micros
 
 
@@ -34,7 +36,7 @@ def sessionize(events: DataFrame, user: str, ts: str, tiebreak: str,
     slices = rows.groupBy(user, "_slice").agg(F.max("_t").alias("_last"))
     slices = slices.select(user, "_slice", F.lag("_last").over(by_slice).alias("_before"))
 
-    flagged = (rows.join(slices, [user, "_slice"])
+    flagged = (null_safe_join(rows, slices, [user, "_slice"])
                .withColumn("_prev", F.coalesce(F.lag("_t").over(in_slice), F.col("_before")))
                .withColumn("_start", (F.col("_prev").isNull()
                                       | ((F.col("_t") - F.col("_prev")) > gap)).cast("int")))
@@ -45,7 +47,7 @@ def sessionize(events: DataFrame, user: str, ts: str, tiebreak: str,
         user, "_slice",
         F.coalesce(F.sum("_starts").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    numbered = (flagged.join(offsets, [user, "_slice"])
+    numbered = (null_safe_join(flagged, offsets, [user, "_slice"])
                 .withColumn("session_no",
                             (F.col("_offset") + F.sum("_start").over(
                                 in_slice.rowsBetween(Window.unboundedPreceding, 0))).cast("int")))

@@ -123,10 +123,8 @@ def latest_rating_per_user_movie(st: Staging) -> DataFrame:
     r = st.distinct_ratings
     latest = latest_per_key(r, ["user_id", "movie_id"],
                             [F.col("rated_at").isNotNull(), F.col("rated_at"), F.col("id")],
-                            ["id", "rating", "rated_at"])
-    times = r.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("times_rated"))
-    return (latest.join(times, ["user_id", "movie_id"])
-            .select("user_id", "movie_id", "id", "rating", "rated_at", "times_rated"))
+                            ["id", "rating", "rated_at"], count_as="times_rated")
+    return latest.select("user_id", "movie_id", "id", "rating", "rated_at", "times_rated")
 
 
 # ------------------------------------------------------- (spark, root) queries

@@ -324,7 +324,8 @@ SELECT 'staged_ratings' AS check_name, count(DISTINCT id)::BIGINT AS value FROM
 UNION ALL SELECT 'fact_ratings', count(DISTINCT fact_ratingid) FROM f
 UNION ALL SELECT 'dropped_no_time', count(*) FROM r WHERE rated_at IS NULL
 UNION ALL SELECT 'dropped_no_user', count(*) FROM r
-  WHERE rated_at IS NOT NULL AND user_id NOT IN (SELECT dim_userid FROM du)
+  WHERE rated_at IS NOT NULL
+    AND (user_id IS NULL OR user_id NOT IN (SELECT dim_userid FROM du))
 UNION ALL SELECT 'dropped_no_movie', count(*) FROM r
   WHERE rated_at IS NOT NULL AND user_id IN (SELECT dim_userid FROM du)
     AND (movie_id IS NULL OR movie_id NOT IN (SELECT id FROM movies))

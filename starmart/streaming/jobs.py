@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import MICROS_PER_HOUR, epoch_micros
 from starmart.functions.measures import half_up_mean
+from starmart.operators.history import null_safe_join
 from starmart.operators.sessions import session_summary, sessionize
 from starmart.plans.loads import file_summary
 from starmart.plans.star import dim_users
@@ -91,7 +92,7 @@ def _changelog_writer(target: str):
 def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """Each key's row from the latest batch that wrote it."""
     latest = changelog.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return changelog.join(latest, [*keys, "batch_id"]).drop("batch_id")
+    return null_safe_join(changelog, latest, [*keys, "batch_id"]).drop("batch_id")
 
 
 # ------------------------------------------------------------------ ingest
@@ -223,7 +224,7 @@ def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpo
          .partitionBy("batch_id").parquet(events_path))
         events = spark.read.parquet(events_path)
         touched = events.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        history = events.join(touched, "user_id", "left_semi").drop("batch_id")
+        history = null_safe_join(events, touched, ["user_id"], "left_semi").drop("batch_id")
         sessions = session_summary(sessionize(history, "user_id", "rated_at", "id", gap_seconds),
                                    "user_id", "rated_at", "movie_id")
         (sessions.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -233,7 +234,7 @@ def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpo
     _run(stream_table(spark, root, "ratings").writeStream.foreachBatch(process), checkpoint)
     all_sessions = spark.read.parquet(sessions_path)
     latest = all_sessions.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return (all_sessions.join(latest, ["user_id", "batch_id"])
+    return (null_safe_join(all_sessions, latest, ["user_id", "batch_id"])
             .select("user_id", "session_no", "session_start", "session_end", "ratings",
                     "distinct_movies"))
 
