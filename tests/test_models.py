@@ -158,3 +158,20 @@ def test_tag_variants_match_python_normalisation(spark):
     got = {r.tag_key: (r.variants, r.uses, r.movies)
            for r in analytics.tag_variants(Staging.read(spark, sf("odd"))).collect()}
     assert got == want
+
+
+def test_top_n_recommendations_match_brute_force(spark):
+    st = Staging.read(spark, sf("sf0.001"))
+    got = {(r.user_id, r.rank): r.movie_id for r in models.top_n_recommendations(st).collect()}
+    _, _, b_i = models.fit_offsets(models.valid_ratings(st))
+    offset = {r.movie_id: r.b_i for r in b_i.collect()}
+    movies = [r.id for r in st.movies.select("id").distinct().collect()]
+    order = sorted(movies, key=lambda m: (-offset.get(m, 0.0), m))
+    rated = defaultdict(set)
+    for r in st.distinct_ratings.select("user_id", "movie_id").collect():
+        rated[r.user_id].add(r.movie_id)
+    want = {}
+    for u in {r.id for r in st.users.select("id").collect() if r.id is not None}:
+        for k, m in enumerate([m for m in order if m not in rated[u]][:10]):
+            want[(u, k + 1)] = m
+    assert got == want
