@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import scratch_path
-from starmart.sources.landing import (LOADABLE_TABLES, load_records, record_reason,
-                                      reject_report, split_records, strict_rows)
+from starmart.sources.landing import (LOADABLE_TABLES, load_records, per_table, reject_report,
+                                      strict_rows)
 from starmart.sources.staging import read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -30,14 +30,14 @@ def csv_load_tolerant(records: DataFrame, table: str = "ratings") -> DataFrame:
 
 
 def file_summary(records: DataFrame) -> DataFrame:
-    """Per file: its table, data records, loaded and rejected counts (one pass)."""
-    parsed = split_records(records).withColumn("_bad", record_reason(F.col("table_name"))
-                                               .isNotNull())
-    return (parsed.groupBy("file_name")
-            .agg(F.first("table_name").alias("table_name"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(~F.col("_bad"), 1)).alias("loaded"),
-                 F.count(F.when(F.col("_bad"), 1)).alias("rejected")))
+    """Per file: its table, data records, loaded and rejected counts."""
+    def counts(rows: DataFrame, table: str | None) -> DataFrame:
+        name = F.lit(table) if table else F.substring_index(F.col("file_name"), "-", 1)
+        return (rows.groupBy("file_name", name.alias("table_name"))
+                .agg(F.count(F.lit(1)).alias("records"),
+                     F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
+                     F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected")))
+    return per_table(records, counts)
 
 
 def stage_load_all(records: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:

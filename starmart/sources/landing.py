@@ -17,6 +17,8 @@ value is caught even when the caller later selects other columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,7 +70,7 @@ def split_records(records: DataFrame) -> DataFrame:
 def decode_field(raw: Column) -> Column:
     """Text of one raw field: enclosing quotes removed, ``""`` unescaped; null rules applied."""
     enclosed = raw.startswith('"')
-    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return (F.when(enclosed, inner)
             .when((raw == "") | (raw == r"\N"), F.lit(None).cast("string"))
             .otherwise(raw))
@@ -84,77 +86,100 @@ def _convert(text: Column, kind: str) -> tuple[Column, Column]:
     return value, ok
 
 
-def _typed_columns(table: str) -> tuple[list[Column], Column]:
-    """Typed value columns of ``table`` and the reject reason (null when good)."""
+def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """Typed columns of ``table`` plus ``reason`` (null for a good record).
+
+    Input: the output of :func:`split_records`; only records of ``table``
+    are kept.  Each field is decoded once into its own column, then
+    converted and checked; two small projections keep the generated code
+    well inside the JVM's method size limit.  Output columns: the table's
+    columns, file_name, record_no, record, reason.
+    """
     schema = STAGING_SCHEMAS[table]
     limits = LENGTH_LIMITS.get(table, {})
     n = len(schema.fields)
     raw = F.col("raw_fields")
+    decoded = parsed.where(F.col("table_name") == table).select(
+        "file_name", "record_no", "record", "well_formed", F.size(raw).alias("_n"),
+        *[decode_field(F.try_element_at(raw, F.lit(i + 1))).alias(f"_f{i}") for i in range(n)])
     values, checks = [], []
     for i, f in enumerate(schema.fields):
-        text = decode_field(F.try_element_at(raw, F.lit(i + 1)))
+        text = F.col(f"_f{i}")
         value, ok = _convert(text, _type_key(f.dataType))
         values.append(value.cast(f.dataType).alias(f.name))
         checks.append(F.when(~ok, F.lit(f"{f.name}: not a valid {_type_key(f.dataType)}")))
         if f.name in limits:
             checks.append(F.when(F.length(text) > limits[f.name],
                                  F.lit(f"{f.name}: longer than {limits[f.name]} characters")))
-    shape = F.when(~F.col("well_formed"), F.lit("malformed CSV record")).when(
-        F.size(raw) != n, F.concat(F.lit("expected %d fields, found " % n),
-                                   F.size(raw).cast("string")))
-    id_text = decode_field(F.try_element_at(raw, F.lit(1)))
-    null_id = F.when(id_text.isNull(), F.lit("id is null"))
-    field_reasons = F.concat_ws("; ", F.filter(F.array(null_id, *checks), lambda x: x.isNotNull()))
-    return values, F.coalesce(shape, F.when(field_reasons != "", field_reasons))
+    shape = (F.when(~F.col("well_formed"), F.lit("malformed CSV record"))
+             .when(F.col("_n") != n, F.concat(F.lit("expected %d fields, found " % n),
+                                              F.col("_n").cast("string"))))
+    null_id = F.when(F.col("_f0").isNull(), F.lit("id is null"))
+    field_reasons = F.concat_ws("; ", null_id, *checks)  # concat_ws skips the nulls
+    reason = F.coalesce(shape, F.when(field_reasons != "", field_reasons))
+    return decoded.select(*values, "file_name", "record_no", "record", reason.alias("reason"))
+
+
+def rows_where(df: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """``df.where(keep).select(columns)``, evaluating ``keep`` only once per row.
+
+    A plain filter on a computed column is pushed below the projection that
+    computes it, copying the whole reject-reason expression into the filter;
+    the doubled code no longer fits one generated method and Spark falls
+    back to slow interpreted evaluation.  Selecting through a generator of
+    zero or one row keeps the condition in place.
+    """
+    row_type = T.ArrayType(T.StructType([df.schema[c] for c in columns]))
+    picked = F.when(keep, F.array(F.struct(*columns))).otherwise(F.array().cast(row_type))
+    return df.select(F.explode(picked).alias("_row")).select("_row.*")
 
 
-def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """Typed columns of ``table`` plus ``reason`` (null for a good record).
+def table_records(records: DataFrame, table: str) -> DataFrame:
+    """The records of ``table``'s files (a prefix filter the Parquet scan can push down)."""
+    return records.where(F.col("file_name").startswith(f"{table}-"))
 
-    Input: the output of :func:`split_records`, any tables; only records of
-    ``table`` are kept.  Output columns: the table's columns, file_name,
-    record_no, record, reason.
-    """
-    values, reason = _typed_columns(table)
-    return (parsed.where(F.col("table_name") == table)
-            .select(*values, "file_name", "record_no", "record", reason.alias("reason")))
 
+def per_table(records: DataFrame, build) -> DataFrame:
+    """Union of ``build(typed rows, table)`` over the loadable tables and unknown files.
 
-def record_reason(table_name: Column) -> Column:
-    """Reject reason of a split record for whichever table its file loads into."""
-    reason = None
-    for t in LOADABLE_TABLES:
-        r = _typed_columns(t)[1]
-        reason = F.when(table_name == t, r) if reason is None else reason.when(table_name == t, r)
-    return reason.otherwise(F.lit("no staging table for this file"))
+    Each table's records get their own small projection; the file-name
+    prefix filter prunes what each branch reads.
+    """
+    parts = [build(typed_rows(split_records(table_records(records, t)), t), t)
+             for t in LOADABLE_TABLES]
+    known = reduce(lambda a, b: a | b, [F.col("file_name").startswith(f"{t}-")
+                                        for t in LOADABLE_TABLES])
+    unknown = (records.where(~known & (F.col("record_no") > 1))
+               .select("file_name", "record_no", "record",
+                       F.lit("no staging table for this file").alias("reason")))
+    return reduce(lambda a, b: a.unionByName(b), parts + [build(unknown, None)])
 
 
 def load_records(records: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(good rows with file_name and record_no, rejects with record and reason)."""
-    typed = typed_rows(split_records(records), table)
+    typed = typed_rows(split_records(table_records(records, table)), table)
     cols = [f.name for f in STAGING_SCHEMAS[table].fields]
-    good = typed.where(F.col("reason").isNull()).select(*cols, "file_name", "record_no")
-    bad = typed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "record",
-                                                          "reason")
+    good = rows_where(typed, F.col("reason").isNull(), [*cols, "file_name", "record_no"])
+    bad = rows_where(typed, F.col("reason").isNotNull(),
+                     ["file_name", "record_no", "record", "reason"])
     return good, bad
 
 
 def reject_report(records: DataFrame) -> DataFrame:
-    """Every data record of any upload that cannot be loaded, with a reason (one pass)."""
-    parsed = split_records(records).withColumn("reason", record_reason(F.col("table_name")))
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "record",
-                                                            "reason")
+    """Every data record of any upload that cannot be loaded, with a reason."""
+    return per_table(records, lambda rows, _: rows_where(
+        rows, F.col("reason").isNotNull(), ["file_name", "record_no", "record", "reason"]))
 
 
 def strict_rows(records: DataFrame, table: str) -> DataFrame:
     """Good rows of ``table``; evaluating it fails on the first bad record.
 
-    The check sits in a filter, which Catalyst never prunes, so a bad field
-    fails the run even when the caller selects only other columns.
+    The check decides which rows exist, so Catalyst cannot prune it: a bad
+    field fails the run even when the caller selects only other columns.
     """
-    typed = typed_rows(split_records(records), table)
+    typed = typed_rows(split_records(table_records(records, table)), table)
     cols = [f.name for f in STAGING_SCHEMAS[table].fields]
     message = F.concat(F.lit("bad record in "), F.col("file_name"), F.lit(" at record "),
                        F.col("record_no").cast("string"), F.lit(": "), F.col("reason"))
     guard = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-    return typed.where(guard.cast("boolean")).select(*cols, "file_name", "record_no")
+    return rows_where(typed, guard.cast("boolean"), [*cols, "file_name", "record_no"])
