@@ -12,7 +12,7 @@ is lost in between.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import ensure_checkpoint_dir
@@ -54,3 +54,28 @@ def assign_dense_keys(members: DataFrame, order_by: str, key: str,
              .withColumn(key, (F.coalesce(F.col("_offset"), F.lit(0)) + position + 1)
                          .cast("long")))
     return keyed.select(key, *members.columns)
+
+
+def assign_dense_keys_by_bucket(members: DataFrame, order_by: str, key: str,
+                                bucket: Column) -> DataFrame:
+    """Number distinct ``members`` 1..N by ``order_by`` (null last) using known buckets.
+
+    ``bucket`` must be a non-decreasing function of ``order_by`` (null for a
+    null member) whose buckets hold a bounded number of members and whose
+    number is bounded too: the second of the day for times of day (at most a
+    million microsecond values each), the month for dates.  Members are
+    numbered inside their bucket, and each bucket is offset by the members of
+    the earlier buckets, read from a table of one row per bucket.  Nothing is
+    materialised and no task holds more than one bucket.
+    """
+    b = members.withColumn("_bucket", bucket)
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_bucket").alias("_ob"),
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(F.col(order_by).asc_nulls_last())
+    keyed = (b.withColumn("_pos", F.row_number().over(within))
+             .join(F.broadcast(offsets), F.col("_bucket").eqNullSafe(F.col("_ob")))
+             .withColumn(key, (F.col("_offset") + F.col("_pos")).cast("long")))
+    return keyed.select(key, *members.columns)

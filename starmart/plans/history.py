@@ -59,12 +59,10 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- type 0 appends
 
-def current_dates(st: Staging, cutoff: str = "2002-01-01",
-                  scratch: str | None = None) -> DataFrame:
+def current_dates(st: Staging, cutoff: str = "2002-01-01") -> DataFrame:
     """The date dimension built from the ratings on or after ``cutoff`` only."""
     recent = st.ratings.where(F.col("rated_at") >= F.lit(cutoff).cast("timestamp_ntz"))
-    return date_dimension(recent.select(F.to_date("rated_at").alias("rated_at")).distinct(),
-                          scratch=scratch)
+    return date_dimension(recent.select(F.to_date("rated_at").alias("rated_at")).distinct())
 
 
 def new_dates(stored: DataFrame, st: Staging, scratch: str | None = None) -> DataFrame:

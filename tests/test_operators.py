@@ -130,3 +130,17 @@ def test_bipartite_components_on_a_chain(spark):
     left, right = bipartite_components(df, "u", "m")
     assert {r.u: r.label for r in left.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 9: 9}
     assert {r.m: r.label for r in right.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 9: 9}
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_bucketed_dense_keys_match_sorted_order(spark, partitions):
+    from starmart.operators.keys import assign_dense_keys_by_bucket
+    rnd = random.Random(partitions)
+    values = list({rnd.randint(0, 86_400 * 1_000_000 - 1) // rnd.choice([1, 1_000_000])
+                   * rnd.choice([1, 1_000_000]) % (86_400 * 1_000_000) for _ in range(3000)})
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "m long").repartition(partitions)
+    got = {r.m: r.k for r in assign_dense_keys_by_bucket(
+        df, "m", "k", F.floor(F.col("m") / 1_000_000)).collect()}
+    want = {v: i + 1 for i, v in enumerate(sorted(values))}
+    want[None] = len(values) + 1
+    assert got == want
