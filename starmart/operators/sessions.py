@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.history import null_safe_join
 
 from starmart.functions.calendar import MICROS_PER_HOUR, epoch_micros
 
@@ -25,33 +24,38 @@ def sessionize(events: DataFrame, user: str, ts: str, tiebreak: str,
 
     Rows are ordered by ``ts`` then ``tiebreak`` within a user; ``ts`` must
     not be null.  A gap of exactly ``gap_seconds`` continues the session.
+    A null user is one group, as in ``groupBy``: the user is carried as a
+    one-field struct, which compares null-safely in plain equi-joins, so
+    the row windows, the joins and the per-slice aggregates all share one
+    hash partitioning by (user, slice) and the rows are shuffled once.
     """
     gap = gap_seconds * 1_000_000
-    rows = (events.withColumn("_t", epoch_micros(ts))
+    rows = (events.withColumn("_u", F.struct(F.col(user).alias("k")))
+            .withColumn("_t", epoch_micros(ts))
             .withColumn("_slice", F.floor(F.col("_t") / MICROS_PER_HOUR)))
-    in_slice = Window.partitionBy(user, "_slice").orderBy("_t", tiebreak)
-    by_slice = Window.partitionBy(user).orderBy("_slice")
+    in_slice = Window.partitionBy("_u", "_slice").orderBy("_t", tiebreak)
+    by_slice = Window.partitionBy("_u").orderBy("_slice")
 
     # Last time of the previous non-empty slice of the same user.
-    slices = rows.groupBy(user, "_slice").agg(F.max("_t").alias("_last"))
-    slices = slices.select(user, "_slice", F.lag("_last").over(by_slice).alias("_before"))
+    slices = rows.groupBy("_u", "_slice").agg(F.max("_t").alias("_last"))
+    slices = slices.select("_u", "_slice", F.lag("_last").over(by_slice).alias("_before"))
 
-    flagged = (null_safe_join(rows, slices, [user, "_slice"])
+    flagged = (rows.join(slices, ["_u", "_slice"])
                .withColumn("_prev", F.coalesce(F.lag("_t").over(in_slice), F.col("_before")))
                .withColumn("_start", (F.col("_prev").isNull()
                                       | ((F.col("_t") - F.col("_prev")) > gap)).cast("int")))
 
     # Session starts in the user's earlier slices give each slice its offset.
-    starts = flagged.groupBy(user, "_slice").agg(F.sum("_start").alias("_starts"))
+    starts = flagged.groupBy("_u", "_slice").agg(F.sum("_start").alias("_starts"))
     offsets = starts.select(
-        user, "_slice",
+        "_u", "_slice",
         F.coalesce(F.sum("_starts").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    numbered = (null_safe_join(flagged, offsets, [user, "_slice"])
+    numbered = (flagged.join(offsets, ["_u", "_slice"])
                 .withColumn("session_no",
                             (F.col("_offset") + F.sum("_start").over(
                                 in_slice.rowsBetween(Window.unboundedPreceding, 0))).cast("int")))
-    return numbered.drop("_t", "_slice", "_before", "_prev", "_start", "_offset")
+    return numbered.drop("_u", "_t", "_slice", "_before", "_prev", "_start", "_offset")
 
 
 def session_summary(sessions: DataFrame, user: str, ts: str, item: str) -> DataFrame:
