@@ -43,8 +43,14 @@ def _counts(spark: SparkSession, rows: list[tuple[str, DataFrame]], name_col: st
 
 # ------------------------------------------------------------------ refresh
 
-def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: str) -> DataFrame:
-    """Build and publish the star from the staging tables; return stored row counts."""
+def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: str,
+                      database: str | None = "starmart") -> DataFrame:
+    """Build and publish the star from the staging tables; return stored row counts.
+
+    With ``database``, the namespace is created if missing and its seven
+    tables are pointed at the published version, so SQL users can query
+    ``database.fact_ratings``; the marker file stays the source of truth.
+    """
     wh = Warehouse(spark, warehouse_root)
     version = wh.fs.fingerprint([table_path(staging_root, t) for t in STAGING_TABLES])
     if wh.current_version(STAR_SET) != version:
@@ -52,9 +58,23 @@ def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: st
         star = build_star(Staging.read(spark, staging_root), scratch)
         wh.publish_set(STAR_SET, version, star.tables())
         wh.fs.delete(scratch)  # the numbered members written by this run
+    if database:
+        register_set(spark, wh, STAR_SET, database, Star.TABLES)
     return _counts(spark, [(t, wh.read_current(STAR_SET, t)) for t in Star.TABLES], "table_name")
 
 
+def register_set(spark: SparkSession, wh: Warehouse, set_name: str, database: str,
+                 tables) -> None:
+    """Create ``database`` if missing and point its tables at the current version of a set."""
+    version = wh.current_version(set_name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` "
+              f"LOCATION '{wh.root}/_catalog/{database}'")
+    for t in tables:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{t}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{t}` USING parquet "
+                  f"LOCATION '{wh.version_path(set_name, version, t)}'")
+
+
 def stored_star(spark: SparkSession, warehouse_root: str) -> Star:
     """The published star tables."""
     wh = Warehouse(spark, warehouse_root)
@@ -94,7 +114,8 @@ def star_reports(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_publish(spark: SparkSession, warehouse_root: str) -> DataFrame:
+def dashboard_publish(spark: SparkSession, warehouse_root: str,
+                      database: str | None = "starmart") -> DataFrame:
     """Compute the five reports on the stored star, store them as one set, return row counts."""
     wh = Warehouse(spark, warehouse_root)
     version = wh.current_version(STAR_SET)
@@ -102,6 +123,8 @@ def dashboard_publish(spark: SparkSession, warehouse_root: str) -> DataFrame:
         raise FileNotFoundError(f"no published star under {warehouse_root}")
     reports = star_reports(stored_star(spark, warehouse_root))
     wh.publish_set(REPORT_SET, version, reports)
+    if database:
+        register_set(spark, wh, REPORT_SET, database, list(reports))
     return _counts(spark, [(n, wh.read_current(REPORT_SET, n)) for n in reports], "report_name")
 
 

@@ -138,3 +138,12 @@ def test_streaming_landing_load_loads_each_file_once(spark):
     b = rows_of(streaming.landing_load(spark, sf("sf0.001"), f"{base}/wh", f"{base}/cp"))
     assert sorted(a) == sorted(b)
     assert all(r[2] == r[3] + r[4] for r in a)
+
+
+def test_refresh_registers_tables_in_namespace(spark):
+    root = _fresh("catalog")
+    jobs.warehouse_refresh(spark, sf("sf0.001"), root, database="starmart_test")
+    counts = dict(rows_of(jobs.warehouse_refresh(spark, sf("sf0.001"), root,
+                                                 database="starmart_test")))
+    assert spark.table("starmart_test.fact_ratings").count() == counts["fact_ratings"]
+    assert spark.table("starmart_test.dim_dates").count() == counts["dim_dates"]
