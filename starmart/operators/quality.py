@@ -22,14 +22,15 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
             child_id: str = "id") -> DataFrame:
     """Non-null ``column`` values with no parent: missing_value, child_ids.
 
-    The parent side is reduced to its distinct keys and the child side to
-    distinct (value, id) pairs before the anti join.
+    The parent side is reduced to its distinct keys; the anti join runs
+    before any grouping of the child side, so only orphans are shuffled.
     """
     keys = parent.select(F.col(parent_key).alias("_p")).distinct()
     refs = child.where(F.col(column).isNotNull()).select(
-        F.col(column).alias("missing_value"), F.col(child_id).alias("_id")).distinct()
+        F.col(column).alias("missing_value"), F.col(child_id).alias("_id"))
+    # Orphans are rare: drop the matched references first, then count.
     missing = refs.join(keys, refs["missing_value"] == keys["_p"], "left_anti")
-    return missing.groupBy("missing_value").agg(F.count("_id").alias("child_ids"))
+    return missing.groupBy("missing_value").agg(F.count_distinct("_id").alias("child_ids"))
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:

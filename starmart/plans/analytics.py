@@ -130,16 +130,14 @@ def gender_genre_matrix(st: Staging) -> DataFrame:
 
 def user_genre_affinity(st: Staging) -> DataFrame:
     """Per user and genre: ratings of that genre's movies and their share of the user's total."""
-    known = st.distinct_ratings.join(st.movies.select(F.col("id").alias("movie_id")), "movie_id")
-    # Aggregate to (user, movie) first: the genre links then multiply a few rows per pair.
-    per_pair = known.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"),
-        F.sum("rating").alias("_sum"))
-    totals = per_pair.groupBy("user_id").agg(F.sum("_n").alias("_total"))
-    per_genre = (per_pair.join(_movie_genre_links(st), "movie_id")
+    movies = st.movies.select(F.col("id").alias("movie_id"))
+    known = st.distinct_ratings.join(movies, "movie_id", "left_semi")
+    totals = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("_total"))
+    # Each rating meets its movie's few genre links; the counts combine map-side.
+    per_genre = (known.join(_movie_genre_links(st), "movie_id")
                  .groupBy("user_id", "genre_id")
-                 .agg(F.sum("_n").alias("ratings"), F.sum("_rated").alias("_rated"),
-                      F.sum("_sum").alias("_sum")))
+                 .agg(F.count(F.lit(1)).alias("ratings"), F.count("rating").alias("_rated"),
+                      F.sum("rating").alias("_sum")))
     return (per_genre.join(totals, "user_id")
             .select("user_id", "genre_id", "ratings",
                     (F.col("ratings") / F.col("_total")).alias("share"),

@@ -16,7 +16,7 @@ from starmart.functions.calendar import calendar_columns
 from starmart.operators.history import (as_of, change_feed, extract_conflicts,
                                         latest_per_key, scd0_append, scd2_apply, scd2_history)
 from starmart.plans.loads import csv_load_tolerant
-from starmart.plans.star import DATE_COLUMNS, date_dimension, dim_tags, fact_ratings
+from starmart.plans.star import DATE_COLUMNS, date_dimension, dim_tags
 from starmart.session import scratch_path
 from starmart.sources.landing import load_records
 from starmart.sources.staging import Staging, read_table

@@ -130,19 +130,22 @@ def dashboard_publish(spark: SparkSession, warehouse_root: str,
 
 # ------------------------------------------------------------------ export
 
-def fact_export_by_month(fact: DataFrame, target: str) -> DataFrame:
+def fact_export_by_month(fact: DataFrame, target: str, slices_per_month: int = 8,
+                         rows_per_file: int = 5_000_000) -> DataFrame:
     """Write the fact partitioned by year and month of the rating; rows per folder written.
 
     Dynamic partition overwrite replaces only the months present in ``fact``
-    and leaves other months' folders as they were.
+    and leaves other months' folders as they were.  Rows are clustered by
+    month and a hash slice, so each month is written by a few tasks (never
+    one task for a month that holds a large share) into a few files.
     """
-    spark = fact.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = (fact.withColumn("year", F.year("rating_datetime"))
            .withColumn("month", F.month("rating_datetime")))
-    # Cluster by folder so each task writes few files.
-    out.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month") \
-        .parquet(target)
+    clustered = out.repartition("year", "month",
+                                F.pmod(F.xxhash64("fact_ratingid"), F.lit(slices_per_month)))
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", rows_per_file).partitionBy("year", "month").parquet(target))
+    spark = fact.sparkSession
     written = spark.read.parquet(target)
     months = out.select("year", "month").distinct()
     return (written.join(months, ["year", "month"], "left_semi")
