@@ -122,7 +122,10 @@ def dashboard_publish(spark: SparkSession, warehouse_root: str,
     if version is None:
         raise FileNotFoundError(f"no published star under {warehouse_root}")
     reports = star_reports(stored_star(spark, warehouse_root))
-    wh.publish_set(REPORT_SET, version, reports)
+    # Reports are a function of the star version: a rerun for the same version
+    # finds the identical set already published and leaves it for its readers.
+    if wh.current_version(REPORT_SET) != version:
+        wh.publish_set(REPORT_SET, version, reports)
     if database:
         register_set(spark, wh, REPORT_SET, database, list(reports))
     return _counts(spark, [(n, wh.read_current(REPORT_SET, n)) for n in reports], "report_name")
@@ -266,8 +269,10 @@ def q_fact_export_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def q_star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
-    st = Staging.read(spark, root)
-    return star_integrity_check(st, build_star(st))
+    """Reconcile the published star (refreshed first; a no-op when current) with staging."""
+    warehouse = default_warehouse(spark)
+    warehouse_refresh(spark, root, warehouse)
+    return star_integrity_check(Staging.read(spark, root), stored_star(spark, warehouse))
 
 
 def q_ratings_by_main_genre(spark: SparkSession, root: str) -> DataFrame:
