@@ -183,3 +183,22 @@ def strict_rows(records: DataFrame, table: str) -> DataFrame:
                        F.col("record_no").cast("string"), F.lit(": "), F.col("reason"))
     guard = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
     return rows_where(typed, guard.cast("boolean"), [*cols, "file_name", "record_no"])
+
+
+# One CSV record: quoted fields may hold line breaks; a bare line break ends it.
+RECORD_SPLIT = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
+
+
+def read_upload_files(spark, path: str) -> DataFrame:
+    """Upload records ``(file_name, record_no, record)`` from CSV files under ``path``.
+
+    Each file is read whole by one task (a CSV record may span lines, so a
+    file cannot be cut at arbitrary line breaks), split into records with
+    one regular expression, and numbered from 1 in file order.  Empty lines
+    are not records.  ``path`` may be a folder or a glob.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), "value")
+    return (files.select("file_name", F.posexplode(
+        F.regexp_extract_all("value", F.lit(RECORD_SPLIT), F.lit(0))).alias("_pos", "record"))
+        .select("file_name", (F.col("_pos") + 1).cast("long").alias("record_no"), "record"))

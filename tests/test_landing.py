@@ -180,3 +180,19 @@ def test_strict_load_passes_clean_file(spark):
     records = spark.createDataFrame(rows, EXTRA_SCHEMAS["landing_records"])
     got = sorted(tuple(r)[:5] for r in csv_load_strict(records, "users-91.csv").collect())
     assert got == [(1, 25, "F", "02139", 3), (2, 35, "M", None, 4)]
+
+
+def test_upload_files_round_trip(spark, tmp_path):
+    """Records written out as CSV files read back as the same records."""
+    from starmart.sources.landing import read_upload_files
+    records = read_table(spark, sf("sf0.01"), "landing_records").collect()
+    by_file = {}
+    for r in records:
+        by_file.setdefault(r.file_name, []).append((r.record_no, r.record))
+    for name, rows in by_file.items():
+        rows.sort()
+        assert [n for n, _ in rows] == list(range(1, len(rows) + 1))
+        (tmp_path / name).write_text("\n".join(rec for _, rec in rows) + "\n", encoding="utf-8")
+    got = {(r.file_name, r.record_no, r.record)
+           for r in read_upload_files(spark, str(tmp_path)).collect()}
+    assert got == {(r.file_name, r.record_no, r.record) for r in records}
