@@ -296,6 +296,26 @@ def tag_variants(st: Staging) -> DataFrame:
         F.count_distinct("movie_id").alias("movies"))
 
 
+def release_decade_activity(st: Staging) -> DataFrame:
+    """Ratings, raters and mean rating by the decade of each movie's release year.
+
+    Counts distinct ratings with a time of movies whose release_year is four
+    ASCII digits; ratings are rolled up per movie before meeting the movies.
+    """
+    r = st.distinct_ratings.where(F.col("rated_at").isNotNull())
+    per_movie_user = r.groupBy("movie_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"),
+        F.sum("rating").alias("_sum"))
+    decades = (st.movies.where(F.col("release_year").rlike("^[0-9]{4}$"))
+               .select(F.col("id").alias("movie_id"),
+                       (F.floor(F.col("release_year").cast("int") / 10) * 10).cast("int")
+                       .alias("decade")))
+    return (per_movie_user.join(decades, "movie_id").groupBy("decade")
+            .agg(F.sum("_n").alias("ratings"), F.count_distinct("user_id").alias("raters"),
+                 F.count_distinct("movie_id").alias("movies"),
+                 (F.sum("_sum") / F.sum("_rated")).alias("avg_rating")))
+
+
 def _q(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(Staging.read(spark, root))
@@ -325,6 +345,7 @@ q_movies_without_ratings = _q(movies_without_ratings)
 q_zip_prefix_summary = _q(zip_prefix_summary)
 q_tag_trends_by_month = _q(tag_trends_by_month)
 q_tag_variants = _q(tag_variants)
+q_release_decade_activity = _q(release_decade_activity)
 
 
 # ------------------------------------------------------------ reference SQL
@@ -521,3 +542,12 @@ SELECT r.user_id, l.genre_id, count(*)::BIGINT AS ratings,
        (count(*) / any_value(t.total))::DOUBLE AS share, avg(r.rating)::DOUBLE AS avg_rating
 FROM r JOIN l ON l.movie_id = r.movie_id JOIN t ON t.user_id = r.user_id GROUP BY 1, 2
 """
+
+RELEASE_DECADE_ACTIVITY_SQL = f"""
+SELECT (floor(CAST(m.release_year AS INTEGER) / 10) * 10)::INTEGER AS decade,
+       count(*)::BIGINT AS ratings, count(DISTINCT r.user_id)::BIGINT AS raters,
+       count(DISTINCT r.movie_id)::BIGINT AS movies, avg(r.rating)::DOUBLE AS avg_rating
+FROM {_DR} r JOIN movies m ON m.id = r.movie_id
+WHERE r.rated_at IS NOT NULL AND regexp_full_match(m.release_year, '[0-9]{{4}}')
+GROUP BY 1
+"""

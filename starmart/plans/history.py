@@ -125,6 +125,26 @@ def latest_rating_per_user_movie(st: Staging) -> DataFrame:
     return latest.select("user_id", "movie_id", "id", "rating", "rated_at", "times_rated")
 
 
+def ratings_with_user_version(st: Staging, snapshots: DataFrame) -> DataFrame:
+    """Each distinct timed rating with the attributes of the user version valid at its time.
+
+    An as-of join: an equi-join on the user id (a user has a handful of
+    versions, one per change between monthly extracts) followed by the
+    validity test valid_from <= rating date < valid_to.  Ratings before the
+    user's first version, or of users never extracted, have no row.
+    """
+    versions = scd2_users(snapshots).select(
+        F.col("id").alias("user_id"), *[F.col(c).alias(f"version_{c}") for c in USER_TRACKED],
+        "valid_from", "valid_to")
+    day = F.to_date("rated_at")
+    return (st.distinct_ratings.where(F.col("rated_at").isNotNull())
+            .join(versions, "user_id")
+            .where((F.col("valid_from") <= day)
+                   & (F.col("valid_to").isNull() | (day < F.col("valid_to"))))
+            .select("id", "user_id", "movie_id", "rating", "rated_at",
+                    *[f"version_{c}" for c in USER_TRACKED], "valid_from"))
+
+
 # ------------------------------------------------------- (spark, root) queries
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -178,6 +198,10 @@ def q_ratings_upsert(spark: SparkSession, root: str) -> DataFrame:
     return wh.read_current("ratings", "ratings")
 
 
+def q_ratings_with_user_version(spark: SparkSession, root: str) -> DataFrame:
+    return ratings_with_user_version(Staging.read(spark, root), _snapshots(spark, root))
+
+
 def q_latest_rating_per_user_movie(spark: SparkSession, root: str) -> DataFrame:
     return latest_rating_per_user_movie(Staging.read(spark, root))
 
@@ -240,3 +264,12 @@ k AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
 SELECT user_id, movie_id, id, rating, rated_at, times_rated::BIGINT AS times_rated
 FROM k WHERE rn = 1
 """
+
+RATINGS_WITH_USER_VERSION_SQL = _USER_VERSIONS + """
+SELECT r.id, r.user_id, r.movie_id, r.rating, r.rated_at, h.age AS version_age,
+       h.gender AS version_gender, h.zip_code AS version_zip_code,
+       h.occupation_id AS version_occupation_id, h.valid_from
+FROM (SELECT DISTINCT * FROM ratings WHERE rated_at IS NOT NULL) r
+JOIN h ON h.id = r.user_id AND h.valid_from <= CAST(r.rated_at AS DATE)
+      AND (h.valid_to IS NULL OR CAST(r.rated_at AS DATE) < h.valid_to)
+"""
