@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,20 +185,49 @@ def strict_rows(records: DataFrame, table: str) -> DataFrame:
     return rows_where(typed, guard.cast("boolean"), [*cols, "file_name", "record_no"])
 
 
-# One CSV record: quoted fields may hold line breaks; a bare line break ends it.
-RECORD_SPLIT = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-
-
 def read_upload_files(spark, path: str) -> DataFrame:
     """Upload records ``(file_name, record_no, record)`` from CSV files under ``path``.
 
-    Each file is read whole by one task (a CSV record may span lines, so a
-    file cannot be cut at arbitrary line breaks), split into records with
-    one regular expression, and numbered from 1 in file order.  Empty lines
-    are not records.  ``path`` may be a folder or a glob.
+    Files are read as splittable text, so a large file is spread over many
+    tasks.  A record may span lines (a quoted field holding a line break): a
+    line starts a record when the quotes before it in its file are balanced.
+    That running quote parity, and the running count of record starts that
+    numbers the records, are both computed in two levels - within each file
+    split by a window over its lines, and across splits from one small row
+    per split - so no task holds more than one split.  Only the lines of
+    one record are gathered to rebuild it.  Lines outside quotes that are
+    empty are not records.  ``path`` may be a folder or a glob.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
-    return (files.select("file_name", F.posexplode(
-        F.regexp_extract_all("value", F.lit(RECORD_SPLIT), F.lit(0))).alias("_pos", "record"))
-        .select("file_name", (F.col("_pos") + 1).cast("long").alias("record_no"), "record"))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("_line"))
+    quotes = F.length("_line") - F.length(F.replace(F.col("_line"), F.lit('"'), F.lit("")))
+    lines = lines.withColumn("_odd", (quotes % 2).cast("int"))
+
+    in_split = Window.partitionBy("file_name", "_split").orderBy("_pos")
+    before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_splits = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+
+    def split_offsets(df: DataFrame, column: str, name: str) -> DataFrame:
+        per_split = df.groupBy("file_name", "_split").agg(F.sum(column).alias("_s"))
+        return per_split.select("file_name", "_split", F.coalesce(
+            F.sum("_s").over(earlier_splits), F.lit(0)).alias(name))
+
+    parity = (lines.join(split_offsets(lines, "_odd", "_odd_before_split"),
+                         ["file_name", "_split"])
+              .withColumn("_inside", ((F.col("_odd_before_split") + F.coalesce(
+                  F.sum("_odd").over(before_in_split), F.lit(0))) % 2) == 1)
+              .where(F.col("_inside") | (F.col("_line") != ""))
+              .withColumn("_start", (~F.col("_inside")).cast("int")))
+    numbered = (parity.join(split_offsets(parity, "_start", "_starts_before_split"),
+                            ["file_name", "_split"])
+                .withColumn("record_no", (F.col("_starts_before_split")
+                                          + F.sum("_start").over(
+                                              in_split.rowsBetween(Window.unboundedPreceding, 0)))
+                            .cast("long")))
+    pieces = F.array_sort(F.collect_list(F.struct("_split", "_pos", "_line")))
+    return (numbered.groupBy("file_name", "record_no")
+            .agg(F.array_join(F.transform(pieces, lambda p: p["_line"]), "\n").alias("record")))

@@ -196,3 +196,23 @@ def test_upload_files_round_trip(spark, tmp_path):
     got = {(r.file_name, r.record_no, r.record)
            for r in read_upload_files(spark, str(tmp_path)).collect()}
     assert got == {(r.file_name, r.record_no, r.record) for r in records}
+
+
+def test_upload_files_across_many_splits(spark, tmp_path):
+    """Tiny splits cut files mid-record; records still come back whole and in order."""
+    from starmart.sources.landing import read_upload_files
+    # Made-up upload: quoted line breaks, doubled quotes and blank lines.
+    records = ['"id","title","release_year"']
+    for i in range(1, 400):
+        title = f'"Title {i}\nsecond ""line"" {i}"' if i % 7 == 0 else f"Title {i}"
+        records.append(f"{i},{title},19{i % 100:02d}")
+    text = "\n".join(r + ("\n" if i % 50 == 0 else "") for i, r in enumerate(records)) + "\n"
+    (tmp_path / "movies-77.csv").write_text(text, encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+        got = sorted((r.record_no, r.record) for r in
+                     read_upload_files(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, r) for i, r in enumerate(records)]
