@@ -20,7 +20,7 @@ never shifts a value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import MICROS_PER_HOUR, epoch_micros
@@ -195,18 +195,54 @@ def landing_load(spark: SparkSession, root: str, warehouse: str, checkpoint: str
 
 # ------------------------------------------------------------------ sessions
 
+def current_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions not superseded by a later recomputation of their user.
+
+    Each stored session carries the batch that computed it and that batch's
+    cut (the time from which it recomputed the user).  A session is
+    superseded when a later batch recomputed its user from a cut at or
+    before its start.  The smallest cut among later batches comes from a
+    running minimum over one row per (user, batch).
+    """
+    cuts = sessions.select("_u", "batch_id", "cut").distinct()
+    later = Window.partitionBy("_u").orderBy(F.col("batch_id").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    cuts = cuts.select("_u", "batch_id", F.min("cut").over(later).alias("_later_cut"))
+    return (sessions.join(cuts, ["_u", "batch_id"])
+            .where(F.col("_later_cut").isNull() | (F.col("session_start") < F.col("_later_cut")))
+            .drop("_later_cut"))
+
+
+def number_sessions(sessions: DataFrame) -> DataFrame:
+    """session_no 1, 2, .. per user by start, numbered per (user, month) plus earlier months."""
+    month = F.year("session_start") * 12 + F.month("session_start")
+    b = sessions.withColumn("_m", month)
+    counts = b.groupBy("_u", "_m").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_u").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_u", "_m", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                            .alias("_offset"))
+    within = Window.partitionBy("_u", "_m").orderBy("session_start")
+    return (b.join(offsets, ["_u", "_m"])
+            .withColumn("session_no", (F.col("_offset") + F.row_number().over(within)).cast("int"))
+            .drop("_m", "_offset"))
+
+
 def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpoint: str,
                          gap_seconds: int = 1800) -> DataFrame:
     """Rating sessions kept current as ratings stream in, late rows included.
 
-    Each micro-batch stores its new ratings (once per id) and recomputes the
-    sessions of the users it touched from their stored ratings, with the
-    slice-parallel sessionizer; the change table keeps, per user, the
-    sessions of the latest batch that recomputed them.  A late row can join
-    or split sessions at any distance in time.
+    Each micro-batch stores its new ratings (once per id).  For every user it
+    touched, a new row can only reach sessions ending within the gap before
+    its time, so the batch recomputes that user's sessions from the start of
+    the earliest such session (or from the new row) onwards, using the
+    slice-parallel sessionizer, and stores them with that cut.  How far back
+    a batch reaches is bounded by how late rows arrive, not by the user's
+    history.  Readers take the sessions no later batch superseded and
+    number them.
     """
     events_path = f"{warehouse}/session_events"
     sessions_path = f"{warehouse}/sessions"
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
@@ -217,26 +253,39 @@ def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpo
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("rated_at").isNotNull()).dropDuplicates(["id"])
         if exists(events_path):
-            stored = spark.read.schema(STAGING_SCHEMAS["ratings"]).parquet(events_path)
-            rows = rows.join(stored.select("id"), "id", "left_anti")
-        rows = rows.withColumn("batch_id", F.lit(batch_id)).select(*RATING_COLUMNS, "batch_id")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            stored = spark.read.parquet(events_path).select("id")
+            rows = rows.join(stored, "id", "left_anti")
+        (rows.select(*RATING_COLUMNS, F.struct(F.col("user_id").alias("k")).alias("_u"),
+                     F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(events_path))
         events = spark.read.parquet(events_path)
-        touched = events.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        history = null_safe_join(events, touched, ["user_id"], "left_semi").drop("batch_id")
-        sessions = session_summary(sessionize(history, "user_id", "rated_at", "id", gap_seconds),
-                                   "user_id", "rated_at", "movie_id")
+        touched = (events.where(F.col("batch_id") == batch_id).groupBy("_u")
+                   .agg(F.min("rated_at").alias("_first_new")))
+        if exists(sessions_path):
+            reach = (current_sessions(spark.read.parquet(sessions_path))
+                     .join(touched, "_u")
+                     .where(F.col("session_end") >= F.col("_first_new") - gap)
+                     .groupBy("_u").agg(F.min("session_start").alias("_reach")))
+            cuts = touched.join(reach, "_u", "left").select(
+                "_u", F.least("_first_new", F.coalesce("_reach", "_first_new")).alias("cut"))
+        else:
+            cuts = touched.select("_u", F.col("_first_new").alias("cut"))
+        history = (events.join(cuts, "_u").where(F.col("rated_at") >= F.col("cut"))
+                   .drop("batch_id"))
+        sessions = (session_summary(sessionize(history, "user_id", "rated_at", "id",
+                                               gap_seconds), "user_id", "rated_at", "movie_id")
+                    .select(F.struct(F.col("user_id").alias("k")).alias("_u"), "session_start",
+                            "session_end", "ratings", "distinct_movies")
+                    .join(cuts, "_u"))
         (sessions.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(sessions_path))
 
     _run(stream_table(spark, root, "ratings").writeStream.foreachBatch(process), checkpoint)
-    all_sessions = spark.read.parquet(sessions_path)
-    latest = all_sessions.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return (null_safe_join(all_sessions, latest, ["user_id", "batch_id"])
-            .select("user_id", "session_no", "session_start", "session_end", "ratings",
-                    "distinct_movies"))
+    current = number_sessions(current_sessions(spark.read.parquet(sessions_path)))
+    return current.select(F.col("_u.k").alias("user_id"), "session_no", "session_start",
+                          "session_end", "ratings", "distinct_movies")
 
 
 # ------------------------------------------------------- (spark, root) queries

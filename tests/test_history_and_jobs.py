@@ -147,3 +147,40 @@ def test_refresh_registers_tables_in_namespace(spark):
                                                  database="starmart_test")))
     assert spark.table("starmart_test.fact_ratings").count() == counts["fact_ratings"]
     assert spark.table("starmart_test.dim_dates").count() == counts["dim_dates"]
+
+
+def test_streaming_sessions_over_many_late_batches(spark, tmp_path):
+    """Ratings arriving in several files, some late and some repeated, give the batch sessions."""
+    import random
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from starmart.plans.analytics import user_sessions
+    from starmart.sources.staging import STAGING_SCHEMAS
+
+    table = pq.read_table(os.path.join(sf("sf0.001"), "ratings.parquet"))
+    rows = table.to_pylist()
+    rnd = random.Random(5)
+    chunks = [[] for _ in range(6)]
+    for i, r in enumerate(sorted(rows, key=lambda r: (r["rated_at"] is None, r["rated_at"]))):
+        k = min(5, i * 6 // len(rows))
+        # Some rows arrive in a later file; some arrive twice.
+        if rnd.random() < 0.1:
+            k = min(5, k + rnd.randint(1, 3))
+        chunks[k].append(r)
+        if rnd.random() < 0.02:
+            chunks[min(5, k + 1)].append(r)
+    folder = tmp_path / "ratings.parquet"
+    folder.mkdir()
+    for k, chunk in enumerate(chunks):
+        path = folder / f"part-{k:02d}.parquet"
+        pq.write_table(pa.Table.from_pylist(chunk, schema=table.schema), path)
+        os.utime(path, (1_000_000 + k, 1_000_000 + k))
+    base = _fresh("sessions")
+    got = rows_of(streaming.user_sessions_stream(spark, str(tmp_path), f"{base}/wh",
+                                                 f"{base}/cp"))
+    merged = spark.read.schema(STAGING_SCHEMAS["ratings"]).parquet(str(folder))
+    st = Staging.read(spark, sf("sf0.001")).replace(ratings=merged)
+    want = rows_of(user_sessions(st))
+    assert same_rows(got, want)
