@@ -49,8 +49,6 @@ def stage_load_all(records: DataFrame, warehouse: Warehouse | None = None) -> Da
     file summary.
     """
     if warehouse is not None:
-        spark = records.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         for table in LOADABLE_TABLES:
             good, _ = load_records(_files_of(records, table), table)
             warehouse.write(f"staging/{table}", good, partition_by=["file_name"])

@@ -94,10 +94,14 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> str:
-        """Store ``df`` as table ``name`` (``mode`` as in DataFrameWriter)."""
+        """Store ``df`` as table ``name`` (``mode`` as in DataFrameWriter).
+
+        With ``partition_by``, an overwrite replaces only the partitions that
+        ``df`` holds rows for (dynamic partition overwrite).
+        """
         writer = df.write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(self.path(name))
         return self.path(name)
 
