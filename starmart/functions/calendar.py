@@ -49,8 +49,9 @@ def calendar_columns(d, weekday_mode: str = "iso") -> list[Column]:
     """The calendar attributes of the date dimension, in its column order.
 
     ``weekday_mode='iso'`` numbers Monday 1 to Sunday 7 with true names.
-    ``weekday_mode='as_written'`` reproduces the original load script:
-    Sunday 1 to Saturday 7, each named after the following day.
+    ``weekday_mode='as_written'`` keeps the numbering of earlier outputs of
+    this warehouse: Sunday 1 to Saturday 7, each named after the following
+    day.
     """
     d = _col(d)
     if weekday_mode == "iso":

@@ -10,7 +10,7 @@ movie's main genre name is held by two genres counts twice, as in the fact.
 
 Each ``*_SQL`` constant states the same report in DuckDB SQL over the
 staging tables (registered as views under their names), written in the
-correlated style of the original load script; the tests compare the two.
+form of correlated subqueries; the tests compare the two.
 """
 
 from __future__ import annotations
