@@ -143,21 +143,3 @@ RATING_HISTOGRAM_BY_OCCUPATION_SQL = FACT_ROWS_SQL + """
 SELECT occupation, rating, count(*)::BIGINT AS rating_count, avg(rating)::DOUBLE AS avg_rating
 FROM fk GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
 """
-
-YEAR_OVER_YEAR_CHANGE_SQL = FACT_ROWS_SQL + """
-, y AS (SELECT year(rated_at)::INTEGER AS year, count(*)::BIGINT AS total_ratings,
-               avg(rating)::DOUBLE AS avg_rating FROM fk GROUP BY 1)
-SELECT y.year, y.total_ratings, y.avg_rating, p.total_ratings AS prev_total_ratings,
-       (100.0 * (y.total_ratings - p.total_ratings) / p.total_ratings)::DOUBLE
-         AS total_change_pct,
-       (y.avg_rating - p.avg_rating)::DOUBLE AS avg_change
-FROM y LEFT JOIN y p ON p.year = y.year - 1 ORDER BY 1
-"""
-
-GENRE_SHARE_BY_YEAR_SQL = FACT_ROWS_SQL + """
-, g AS (SELECT year(fk.rated_at)::INTEGER AS year, dg.name AS genre_name, count(*) AS ratings
-        FROM fk LEFT JOIN genres dg ON dg.id = fk.dim_genreid GROUP BY 1, 2)
-SELECT year, genre_name, ratings::BIGINT AS ratings,
-       (ratings / sum(ratings) OVER (PARTITION BY year))::DOUBLE AS share
-FROM g
-"""

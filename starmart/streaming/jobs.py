@@ -27,8 +27,10 @@ from starmart.functions.calendar import MICROS_PER_HOUR, epoch_micros
 from starmart.functions.measures import half_up_mean
 from starmart.operators.history import null_safe_join
 from starmart.operators.sessions import session_summary, sessionize
+from starmart.plans.analytics import USER_SESSIONS_SQL
+from starmart.plans.audits import RATINGS_DEDUP_SQL
 from starmart.plans.loads import file_summary
-from starmart.plans.star import dim_users
+from starmart.plans.star import MOVIE_RATING_STATS_SQL, dim_users
 from starmart.sources.landing import LOADABLE_TABLES, load_records, reject_report
 from starmart.sources.staging import EXTRA_SCHEMAS, STAGING_SCHEMAS, Staging, table_path
 
@@ -342,3 +344,8 @@ FROM (SELECT DISTINCT * FROM ratings) r
 JOIN users u ON u.id = r.user_id JOIN age_group ag ON ag.id = u.age
 JOIN occupations o ON o.id = u.occupation_id JOIN movies m ON m.id = r.movie_id
 """
+
+# The stream's final tables equal these batch computations over the whole table.
+STREAMING_RATINGS_INGEST_SQL = RATINGS_DEDUP_SQL
+STREAMING_MOVIE_RUNNING_STATS_SQL = MOVIE_RATING_STATS_SQL
+STREAMING_USER_SESSIONS_SQL = USER_SESSIONS_SQL
