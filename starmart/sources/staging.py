@@ -8,7 +8,7 @@ columns carry a length limit in characters that a load must enforce
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,16 +93,36 @@ class Staging:
     users: DataFrame
     ratings: DataFrame
     tags: DataFrame
-    _derived: dict = field(default_factory=dict, repr=False)
+    ratings_are_distinct: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Staging":
         return cls(**{n: read_table(spark, root, n) for n in STAGING_TABLES})
 
-    def replace(self, **tables: DataFrame) -> "Staging":
+    def replace(self, ratings_are_distinct: bool = False, **tables: DataFrame) -> "Staging":
         current = {n: getattr(self, n) for n in STAGING_TABLES}
         current.update(tables)
-        return Staging(**current)
+        return Staging(**current, ratings_are_distinct=ratings_are_distinct)
+
+    def with_stored_distinct_ratings(self, folder: str | None = None) -> "Staging":
+        """This staging set with its ratings deduplicated once and stored.
+
+        Several parts of the star read the distinct ratings with different
+        columns, so Spark cannot reuse one deduplication shuffle for all of
+        them; storing the result once (in ``folder``, which the caller owns,
+        or else in the checkpoint folder) makes every later use a scan.
+        """
+        distinct = self.distinct_ratings
+        spark = distinct.sparkSession
+        if folder:
+            path = f"{folder.rstrip('/')}/ratings_distinct"
+            distinct.write.mode("overwrite").parquet(path)
+            stored = spark.read.schema(STAGING_SCHEMAS["ratings"]).parquet(path)
+        else:
+            from starmart.session import ensure_checkpoint_dir
+            ensure_checkpoint_dir(spark)
+            stored = distinct.checkpoint(eager=True)
+        return self.replace(ratings=stored, ratings_are_distinct=True)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -115,6 +135,8 @@ class Staging:
         the id alone is exact; it shuffles on the id, which spreads evenly
         even when one movie or one user holds a large share of the rows.
         """
+        if self.ratings_are_distinct:
+            return self.ratings
         return self.ratings.dropDuplicates(["id"])
 
     @cached_property

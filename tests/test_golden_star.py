@@ -140,3 +140,13 @@ def test_time_of_day_ignores_session_zone(spark):
         assert df.select(time_of_day_micros(F.col("t"))).first()[0] == 9_000_250_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_fact_time_keys_split_path(spark, monkeypatch):
+    """Beyond the broadcast bound, whole seconds and fractions take their keys separately."""
+    from tests.conftest import sf
+    data = Staging.read(spark, sf("sf0.001"))
+    expected = sorted(rows_of(star.fact_ratings(data)), key=repr)
+    assert any(r[1].microsecond for r in expected)
+    monkeypatch.setattr(star, "MAX_BROADCAST_FRACTIONAL_TIMES", -1)
+    assert sorted(rows_of(star.fact_ratings(data)), key=repr) == expected
