@@ -52,7 +52,8 @@ def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: st
     ``database.fact_ratings``; the marker file stays the source of truth.
     """
     wh = Warehouse(spark, warehouse_root)
-    version = wh.fs.fingerprint([table_path(staging_root, t) for t in STAGING_TABLES])
+    version = wh.fs.fingerprint([table_path(staging_root, t) for t in STAGING_TABLES],
+                                salt=code_fingerprint())
     if wh.current_version(STAR_SET) != version:
         scratch = f"{warehouse_root.rstrip('/')}/_work/{version}"
         star = build_star(Staging.read(spark, staging_root), scratch)
@@ -75,6 +76,18 @@ def register_set(spark: SparkSession, wh: Warehouse, set_name: str, database: st
                   f"LOCATION '{wh.version_path(set_name, version, t)}'")
 
 
+def code_fingerprint() -> str:
+    """A hash of this library's source: a published star is a function of inputs and code."""
+    import hashlib
+    import pathlib
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
 def stored_star(spark: SparkSession, warehouse_root: str) -> Star:
     """The published star tables."""
     wh = Warehouse(spark, warehouse_root)

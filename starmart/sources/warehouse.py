@@ -67,9 +67,9 @@ class FileSystem:
         if self.exists(p):
             self._fs(p).delete(self._path(p), True)
 
-    def fingerprint(self, paths: list[str]) -> str:
-        """A short hash of the paths, sizes and modification times of ``paths``."""
-        h = hashlib.sha1()
+    def fingerprint(self, paths: list[str], salt: str = "") -> str:
+        """A short hash of ``salt`` and the paths, sizes and modification times of ``paths``."""
+        h = hashlib.sha1(salt.encode())
         for p in paths:
             fs, path = self._fs(p), self._path(p)
             h.update(p.encode())
