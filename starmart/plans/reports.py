@@ -3,10 +3,10 @@
 Every report groups fact rows by dimension attributes.  The attributes they
 use (AM/PM of the time member, calendar year of the date member, the user's
 labels) are functions of the rating's own timestamp and user, so the
-reports read :func:`starmart.plans.star.kept_ratings` - the fact's rows with
-the user attributes already attached - and skip numbering the date, time
-and tag members.  The counts still see the genre fan-out: a rating whose
-movie's main genre name is held by two genres counts twice, as in the fact.
+reports skip numbering the date, time and tag members.  A rating becomes as
+many fact rows as there are genres named its movie's main genre, so each
+rating is weighted by that fan-out, summed per user and report key, and
+only those per-user totals meet the user dimension.
 
 Each ``*_SQL`` constant states the same report in DuckDB SQL over the
 staging tables (registered as views under their names), written in the
@@ -15,11 +15,11 @@ form of correlated subqueries; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import half_day
-from starmart.plans.star import kept_ratings
+from starmart.plans.star import dim_users, main_genre_keys
 from starmart.sources.staging import Staging
 
 
@@ -27,28 +27,57 @@ def _asc(c: str):
     return F.col(c).asc_nulls_last()
 
 
+def movie_weights(st: Staging) -> DataFrame:
+    """movie_id (known movies) -> fact rows each of its ratings becomes (the genre fan-out)."""
+    return main_genre_keys(st).groupBy("movie_id").agg(F.count(F.lit(1)).alias("_w"))
+
+
+def user_totals(st: Staging, key: Column, key_name: str) -> DataFrame:
+    """Fact-row totals per (user_id, key): rows, rated rows and rating sum.
+
+    Ratings are weighted by their movie's fan-out and summed per user and
+    key before they meet the user dimension, so the user join sees one row
+    per user and key instead of one per rating; the sums combine map-side.
+    """
+    r = st.distinct_ratings.where(F.col("rated_at").isNotNull())
+    w = F.col("_w")
+    return (r.join(movie_weights(st), "movie_id")
+            .groupBy("user_id", key.alias(key_name))
+            .agg(F.sum(w).alias("_n"),
+                 F.sum(F.when(F.col("rating").isNotNull(), w).otherwise(0)).alias("_rated"),
+                 F.sum(F.col("rating").cast("long") * w).alias("_sum")))
+
+
+def _by_users(st: Staging, key: Column, key_name: str) -> DataFrame:
+    users = dim_users(st).withColumnRenamed("dim_userid", "user_id")
+    return user_totals(st, key, key_name).join(users, "user_id")
+
+
+def _measures(with_avg: bool = True):
+    out = [F.sum("_n").alias("total_ratings")]
+    if with_avg:
+        out.append((F.sum("_sum") / F.sum("_rated")).alias("avg_rating"))
+    return out
+
+
 def ratings_by_half_day_gender(st: Staging) -> DataFrame:
     """Fact rows by AM/PM of the rating time and the rater's gender."""
-    fact = kept_ratings(st)
-    return (fact.groupBy(half_day(F.hour("rated_at")).alias("time_period"), "gender")
-            .agg(F.count(F.lit(1)).alias("total_ratings"))
+    totals = _by_users(st, half_day(F.hour("rated_at")), "time_period")
+    return (totals.groupBy("time_period", "gender").agg(*_measures(with_avg=False))
             .orderBy(_asc("time_period"), _asc("gender")))
 
 
 def ratings_by_age_occupation(st: Staging) -> DataFrame:
     """Fact rows and mean rating by age band and occupation, busiest first."""
-    fact = kept_ratings(st)
-    return (fact.groupBy("age_group", "occupation")
-            .agg(F.count(F.lit(1)).alias("total_ratings"), F.avg("rating").alias("avg_rating"))
+    totals = _by_users(st, F.lit(0), "_all")
+    return (totals.groupBy("age_group", "occupation").agg(*_measures())
             .orderBy(F.col("total_ratings").desc(), _asc("age_group"), _asc("occupation")))
 
 
 def ratings_by_year(st: Staging) -> DataFrame:
     """Fact rows and mean rating per calendar year of the rating."""
-    fact = kept_ratings(st)
-    return (fact.groupBy(F.year("rated_at").cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("total_ratings"), F.avg("rating").alias("avg_rating"))
-            .orderBy(_asc("year")))
+    totals = _by_users(st, F.year("rated_at").cast("int"), "year")
+    return totals.groupBy("year").agg(*_measures()).orderBy(_asc("year"))
 
 
 def avg_rating_by_year(st: Staging) -> DataFrame:
@@ -58,9 +87,10 @@ def avg_rating_by_year(st: Staging) -> DataFrame:
 
 def rating_histogram_by_occupation(st: Staging) -> DataFrame:
     """Fact rows per occupation and star value (null stars form their own group)."""
-    fact = kept_ratings(st)
-    return (fact.groupBy("occupation", "rating")
-            .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating"))
+    totals = _by_users(st, F.col("rating"), "rating")
+    return (totals.groupBy("occupation", "rating")
+            .agg(F.sum("_n").alias("rating_count"),
+                 (F.sum("_sum") / F.sum("_rated")).alias("avg_rating"))
             .orderBy(_asc("occupation"), _asc("rating")))
 
 
