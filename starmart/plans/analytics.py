@@ -144,32 +144,40 @@ def user_genre_affinity(st: Staging) -> DataFrame:
                     (F.col("_sum") / F.col("_rated")).alias("avg_rating")))
 
 
+def _per_user_kept(st: Staging) -> DataFrame:
+    """Per user: distinct timed ratings of known movies (rows, rated rows, rating sum).
+
+    Summed before meeting the user dimension, so the join sees one row per user.
+    """
+    movies = st.movies.select(F.col("id").alias("movie_id"))
+    return (st.distinct_ratings.where(F.col("rated_at").isNotNull())
+            .join(movies, "movie_id", "left_semi")
+            .groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"),
+                 F.sum("rating").alias("_sum")))
+
+
+def _activity(st: Staging, by: list[str]) -> DataFrame:
+    users = dim_users(st).withColumnRenamed("dim_userid", "user_id")
+    per_user = users.join(_per_user_kept(st), "user_id", "left")
+    return (per_user.groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("raters"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).alias("ratings"),
+                 (F.sum("_sum") / F.sum("_rated")).alias("avg_rating"))
+            .select(*by, "raters", "ratings",
+                    (F.col("ratings") / F.col("raters")).alias("ratings_per_rater"),
+                    "avg_rating"))
+
+
 def occupation_activity(st: Staging) -> DataFrame:
     """Raters, ratings, ratings per rater and mean rating per occupation."""
-    users = dim_users(st)
-    raters = users.groupBy("occupation").agg(F.count(F.lit(1)).alias("raters"))
-    rated = (kept_ratings(st, users=users, fan_out=False).groupBy("occupation")
-             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")))
-    return (raters.join(rated, "occupation", "left")
-            .select("occupation", "raters", F.coalesce("ratings", F.lit(0)).alias("ratings"),
-                    (F.coalesce("ratings", F.lit(0)) / F.col("raters")).alias("ratings_per_rater"),
-                    "avg_rating")
+    return (_activity(st, ["occupation"])
             .orderBy(F.col("ratings").desc(), F.col("occupation").asc_nulls_last()))
 
 
 def age_band_activity(st: Staging) -> DataFrame:
     """Raters, ratings, ratings per rater and mean rating per age band and gender."""
-    users = dim_users(st)
-    raters = users.groupBy("age_group", "gender").agg(F.count(F.lit(1)).alias("raters"))
-    rated = (kept_ratings(st, users=users, fan_out=False).groupBy("age_group", "gender")
-             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
-             .withColumnRenamed("age_group", "_ag").withColumnRenamed("gender", "_g"))
-    cond = (raters["age_group"].eqNullSafe(rated["_ag"])) & (raters["gender"].eqNullSafe(rated["_g"]))
-    return (raters.join(rated, cond, "left")
-            .select("age_group", "gender", "raters",
-                    F.coalesce("ratings", F.lit(0)).alias("ratings"),
-                    (F.coalesce("ratings", F.lit(0)) / F.col("raters")).alias("ratings_per_rater"),
-                    "avg_rating"))
+    return _activity(st, ["age_group", "gender"])
 
 
 def user_sessions(st: Staging, gap_seconds: int = 1800) -> DataFrame:
