@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from starmart.functions.calendar import date_of, iso_weekday, month_start
 from starmart.operators.sessions import session_summary, sessionize
 from starmart.operators.topk import top_k_per_group
 from starmart.plans.reports import FACT_ROWS_SQL, ratings_by_year
-from starmart.plans.star import dim_genres, dim_users, kept_ratings
+from starmart.plans.star import dim_users, main_genre_keys
 from starmart.sources.staging import Staging
 
 
@@ -105,13 +105,36 @@ def rating_distribution_by_movie(st: Staging) -> DataFrame:
     return r.groupBy("movie_id").agg(*stars, F.count(F.lit(1)).alias("total"))
 
 
+def _movie_main_genre(st: Staging) -> DataFrame:
+    """Known movie -> main genre name (null without genre) and fan-out weight.
+
+    Every genre id a rating fans out to carries the main genre's name, so a
+    report by genre name needs only the name and the number of such ids.
+    """
+    return main_genre_keys(st).groupBy("movie_id").agg(
+        F.first("main_genre").alias("main_genre"), F.count(F.lit(1)).alias("_w"))
+
+
+def _per_user_genre(st: Staging, key: Column | None, key_name: str | None,
+                    weighted: bool) -> DataFrame:
+    """Timed distinct ratings of known movies summed per (user, [key], main genre)."""
+    r = st.distinct_ratings.where(F.col("rated_at").isNotNull()).join(_movie_main_genre(st),
+                                                                      "movie_id")
+    w = F.col("_w") if weighted else F.lit(1)
+    keys = ["user_id", "main_genre"] + ([key.alias(key_name)] if key is not None else [])
+    return r.groupBy(*keys).agg(
+        F.sum(w).alias("_n"),
+        F.sum(F.when(F.col("rating").isNotNull(), w).otherwise(0)).alias("_rated"),
+        F.sum(F.col("rating").cast("long") * w).alias("_sum"))
+
+
 def genre_share_by_year(st: Staging) -> DataFrame:
     """Each main genre name's share of a year's fact rows."""
-    fact = kept_ratings(st)
-    names = dim_genres(st).withColumnRenamed("dim_genreid", "_gid")
-    rows = fact.join(names, fact["dim_genreid"] == names["_gid"], "left")
-    per = (rows.groupBy(F.year("rated_at").cast("int").alias("year"), "genre_name")
-           .agg(F.count(F.lit(1)).alias("ratings")))
+    known_users = dim_users(st).select(F.col("dim_userid").alias("user_id"))
+    per = (_per_user_genre(st, F.year("rated_at").cast("int"), "year", weighted=True)
+           .join(known_users, "user_id", "left_semi")
+           .groupBy("year", F.col("main_genre").alias("genre_name"))
+           .agg(F.sum("_n").alias("ratings")))
     totals = per.groupBy("year").agg(F.sum("ratings").alias("_year_rows"))
     return (per.join(totals, "year")
             .select("year", "genre_name", "ratings",
@@ -120,12 +143,19 @@ def genre_share_by_year(st: Staging) -> DataFrame:
 
 def gender_genre_matrix(st: Staging) -> DataFrame:
     """Count and mean rating per main genre for female and male raters."""
-    once = kept_ratings(st, fan_out=False).where(F.col("gender").isin("F", "M"))
+    raters = (dim_users(st).where(F.col("gender").isin("F", "M"))
+              .select(F.col("dim_userid").alias("user_id"), "gender"))
+    per = _per_user_genre(st, None, None, weighted=False).join(raters, "user_id")
     f, m = F.col("gender") == "F", F.col("gender") == "M"
-    return once.groupBy("main_genre").agg(
-        F.count(F.when(f, 1)).alias("ratings_f"), F.count(F.when(m, 1)).alias("ratings_m"),
-        F.avg(F.when(f, F.col("rating"))).alias("avg_f"),
-        F.avg(F.when(m, F.col("rating"))).alias("avg_m"))
+
+    def side(cond):
+        return (F.sum(F.when(cond, F.col("_n"))),
+                F.sum(F.when(cond, F.col("_sum"))) / F.sum(F.when(cond, F.col("_rated"))))
+
+    (nf, af), (nm, am) = side(f), side(m)
+    return per.groupBy("main_genre").agg(
+        F.coalesce(nf, F.lit(0)).alias("ratings_f"), F.coalesce(nm, F.lit(0)).alias("ratings_m"),
+        af.alias("avg_f"), am.alias("avg_m"))
 
 
 def user_genre_affinity(st: Staging) -> DataFrame:
