@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import analytics, reports, star
+from starmart.plans import analytics, approx, audits, history, jobs, models, reports, star
 from starmart.sources.staging import Staging
 from tests.conftest import sf
 
@@ -38,3 +38,40 @@ def test_report_scan_reads_only_needed_columns(spark):
     ratings_scan = [line for line in plan.split("\n") if "ratings.parquet" in line]
     assert ratings_scan and all("rating:" not in line.split("ReadSchema")[-1]
                                 for line in ratings_scan)
+
+
+WHOLE_SET = {
+    **{n: getattr(star, f"q_{n}") for n in ["dim_genres", "dim_movies", "dim_tags", "dim_users",
+                                          "dim_dates", "dim_time", "fact_ratings",
+                                          "movie_rating_stats", "user_rating_stats"]},
+    **{n: getattr(reports, f"q_{n}") for n in reports.REPORTS},
+    **{n: getattr(analytics, f"q_{n}") for n in [
+        "top_movies_by_rating_count", "top_rated_movies_min_votes", "top_movies_per_genre",
+        "ratings_by_month", "ratings_by_weekday_hour", "year_over_year_change",
+        "rating_distribution_by_movie", "genre_share_by_year", "gender_genre_matrix",
+        "user_genre_affinity", "occupation_activity", "age_band_activity", "user_sessions",
+        "cohort_retention", "movie_daily_trend", "user_activity_summary", "movie_release_lag",
+        "movies_without_ratings", "zip_prefix_summary", "tag_trends_by_month",
+        "release_decade_activity"]},
+    **{n: getattr(audits, f"q_{n}") for n in ["primary_key_audit", "foreign_key_audit",
+                                            "staging_profile"]},
+    **{n: getattr(history, f"q_{n}") for n in ["users_as_of", "snapshot_changes",
+                                             "latest_rating_per_user_movie",
+                                             "ratings_with_user_version"]},
+    **{n: getattr(jobs, f"q_{n}") for n in ["ratings_by_main_genre", "ratings_by_genre",
+                                          "tags_matching_pattern", "dates_of_year"]},
+    **{n: getattr(approx, f"q_{n}") for n in ["approx_distinct_raters_per_movie",
+                                            "approx_ratings_per_user_quantiles",
+                                            "approx_heavy_hitter_movies",
+                                            "ratings_stratified_sample"]},
+    **{n: getattr(models, f"q_{n}") for n in ["tag_cooccurrence", "movie_similarity_top10",
+                                            "top_n_recommendations"]},
+}
+
+
+@pytest.mark.parametrize("name", sorted(WHOLE_SET))
+def test_no_cross_join_anywhere(spark, name):
+    df = WHOLE_SET[name](spark, sf("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert bad not in plan, f"{name}: {bad}"
