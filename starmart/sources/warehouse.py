@@ -54,14 +54,6 @@ class FileSystem:
         if not fs.rename(tmp, final):
             raise IOError(f"could not publish {p}")
 
-    def read_text(self, p: str) -> str:
-        fs = self._fs(p)
-        stream = fs.open(self._path(p))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream))
-        line = reader.readLine()
-        reader.close()
-        return str(line or "")
-
     def delete(self, p: str) -> None:
         """Delete ``p`` recursively.  Callers pass only folders they created in this run."""
         if self.exists(p):
