@@ -2,10 +2,8 @@
 
 * Distinct raters per movie use HyperLogLog++ sketches merged map-side;
   re-delivered rows cannot change a distinct count, so no dedup shuffle.
-* Heavy hitters count rows per movie in one map-side combined aggregate and
-  skip the dedup shuffle too: copies are a fraction of a percent of the rows,
-  so the threshold is set between the must-report and must-not-report
-  limits, and each estimate stays well inside its error allowance.
+* Heavy hitters count distinct ratings per movie in one map-side combined
+  aggregate: copies may be any share of the rows, so raw counts are unsafe.
 * Quantiles of ratings per user use Spark's bounded-memory quantile sketch
   over exact per-user counts.
 * The sample hashes the rating id with a seed, so each row is in or out
@@ -38,16 +36,17 @@ def approx_ratings_per_user_quantiles(st: Staging, accuracy: int = 10_000) -> Da
         F.col("value").cast("long").alias("value"))
 
 
-def approx_heavy_hitter_movies(st: Staging, share: float = 0.01,
-                               report_at: float = 0.0095) -> DataFrame:
-    """Movies drawing at least ``share`` of all ratings, with estimated counts.
+def approx_heavy_hitter_movies(st: Staging, share: float = 0.01) -> DataFrame:
+    """Movies drawing at least ``share`` of all distinct ratings, with their counts.
 
-    Reports movies whose raw row count reaches ``report_at`` of all raw rows
-    (between the 0.9% and 1% limits), so copies cannot push a movie across.
+    Copies of a rating can make up any share of the rows, so raw row counts
+    are not a safe estimate; the counts are taken over distinct ratings
+    (exact, hence within any error allowance), combined map-side per movie.
     """
-    per_movie = st.ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings_estimate"))
-    total = st.ratings.select(F.count(F.lit(1))).scalar()
-    return per_movie.where(F.col("ratings_estimate") >= F.lit(report_at) * total)
+    distinct = st.distinct_ratings
+    per_movie = distinct.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings_estimate"))
+    total = distinct.select(F.count(F.lit(1))).scalar()
+    return per_movie.where(F.col("ratings_estimate") >= F.lit(share) * total)
 
 
 def ratings_stratified_sample(st: Staging, fraction: float = 0.01, seed: int = 42) -> DataFrame:

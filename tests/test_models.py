@@ -175,3 +175,15 @@ def test_top_n_recommendations_match_brute_force(spark):
         for k, m in enumerate([m for m in order if m not in rated[u]][:10]):
             want[(u, k + 1)] = m
     assert got == want
+
+
+def test_heavy_hitters_with_many_copies(spark):
+    """The odd tables hold several percent of repeated rows; counts stay within 0.001 N."""
+    st = Staging.read(spark, sf("odd"))
+    rows = _ratings("odd")
+    n = len(rows)
+    per_movie = Counter(r[2] for r in rows)
+    got = {r.movie_id: r.ratings_estimate for r in approx.approx_heavy_hitter_movies(st).collect()}
+    assert {m for m, c in per_movie.items() if c >= 0.01 * n} <= set(got)
+    assert not {m for m, c in per_movie.items() if c < 0.009 * n} & set(got)
+    assert all(abs(got[m] - per_movie[m]) <= 0.001 * n for m in got)
