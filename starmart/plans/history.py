@@ -273,3 +273,29 @@ FROM (SELECT DISTINCT * FROM ratings WHERE rated_at IS NOT NULL) r
 JOIN h ON h.id = r.user_id AND h.valid_from <= CAST(r.rated_at AS DATE)
       AND (h.valid_to IS NULL OR CAST(r.rated_at AS DATE) < h.valid_to)
 """
+
+SNAPSHOT_CHANGES_SQL = """
+WITH n AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS idx
+           FROM (SELECT DISTINCT snapshot_date FROM user_snapshots)),
+r AS (SELECT s.id, n.idx, count(*) AS cnt, any_value(s.age) AS age,
+             any_value(s.gender) AS gender, any_value(s.zip_code) AS zip_code,
+             any_value(s.occupation_id) AS occupation_id
+      FROM user_snapshots s JOIN n USING (snapshot_date) GROUP BY 1, 2),
+p AS (SELECT coalesce(a.id, b.id) AS id, coalesce(a.idx, b.idx + 1) AS idx,
+             a.cnt AS new_cnt, b.cnt AS old_cnt,
+             list_filter([CASE WHEN a.age IS DISTINCT FROM b.age THEN 'age' END,
+                          CASE WHEN a.gender IS DISTINCT FROM b.gender THEN 'gender' END,
+                          CASE WHEN a.occupation_id IS DISTINCT FROM b.occupation_id
+                               THEN 'occupation_id' END,
+                          CASE WHEN a.zip_code IS DISTINCT FROM b.zip_code THEN 'zip_code' END],
+                         lambda x: x IS NOT NULL) AS diff
+      FROM r a FULL OUTER JOIN r b ON a.id = b.id AND a.idx = b.idx + 1),
+c AS (SELECT n.snapshot_date, p.id,
+             CASE WHEN old_cnt IS NULL THEN 'added' WHEN new_cnt IS NULL THEN 'missing'
+                  ELSE 'changed' END AS change,
+             CASE WHEN old_cnt IS NULL OR new_cnt IS NULL THEN []::VARCHAR[] ELSE diff END
+               AS changed_columns
+      FROM p JOIN n ON n.idx = p.idx
+      WHERE p.idx > 1 AND coalesce(new_cnt, 1) = 1 AND coalesce(old_cnt, 1) = 1)
+SELECT * FROM c WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
