@@ -299,3 +299,26 @@ c AS (SELECT n.snapshot_date, p.id,
       WHERE p.idx > 1 AND coalesce(new_cnt, 1) = 1 AND coalesce(old_cnt, 1) = 1)
 SELECT * FROM c WHERE change <> 'changed' OR len(changed_columns) > 0
 """
+
+_CALENDAR = """day(rated_at)::INTEGER AS day, isodow(rated_at)::INTEGER AS day_of_week,
+       dayname(rated_at) AS day_of_week_string, week(rated_at)::INTEGER AS week,
+       month(rated_at)::INTEGER AS month, monthname(rated_at) AS month_string,
+       year(rated_at)::INTEGER AS year, quarter(rated_at)::INTEGER AS quarter"""
+
+SCD0_DIM_DATES_APPEND_SQL = f"""
+WITH cur AS (
+  SELECT row_number() OVER (ORDER BY rated_at)::BIGINT AS dim_dateid, rated_at, {_CALENDAR}
+  FROM (SELECT DISTINCT CAST(rated_at AS DATE) AS rated_at FROM ratings
+        WHERE rated_at >= TIMESTAMP '2002-01-01')),
+fresh AS (
+  SELECT d AS rated_at FROM (SELECT DISTINCT CAST(rated_at AS DATE) AS d FROM ratings
+                             WHERE rated_at IS NOT NULL)
+  WHERE d NOT IN (SELECT rated_at FROM cur)),
+keyed AS (
+  SELECT (coalesce((SELECT max(dim_dateid) FROM cur), 0)
+          + row_number() OVER (ORDER BY rated_at))::BIGINT AS dim_dateid, rated_at
+  FROM fresh)
+SELECT * FROM cur
+UNION ALL
+SELECT dim_dateid, rated_at, {_CALENDAR} FROM keyed
+"""
