@@ -17,10 +17,10 @@ from starmart.llm.matches import let
 from starmart.llm.text import read_documents, stored
 from starmart.operators.keys import assign_dense_keys
 
-PASSAGE_END = r"\n+|(?<=[.!?]) +"
-_SIDE_BITS = 3
+# Long paragraphs are cut too, before some sentences only, and at the same places in every version.
+PASSAGE_END = r"\n+|(?<=[.!?]) +(?=[A-D])"
+_SIDE_BITS = 4
 _SIDE = 1 << _SIDE_BITS  # cells a digest can fall into, in each of three parts of a table
-_CELLS = 3 * _SIDE
 _LENGTH_BITS = 16
 _ROUNDS = 10
 _MOST_DOUBLINGS = 7
@@ -38,22 +38,29 @@ def _length(digest: Column) -> Column:
     return digest.bitwiseAND(F.lit((1 << _LENGTH_BITS) - 1))
 
 
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: total.bitwiseXOR(v))
+def _as_cells(digests: Column) -> Column:
+    """Each digest as a cell that holds it alone."""
+    return F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("digests"),
+                                                   F.xxhash64(d).alias("checks")))
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    shift = F.floor(cell / _SIDE) * _SIDE_BITS + _LENGTH_BITS
-    return F.call_function("shiftrightunsigned", digest, shift.cast("int")).bitwiseAND(F.lit(_SIDE - 1)) \
-        == cell % _SIDE
+def table(singles: Column) -> Column:
+    """A table of cells that hold one digest each, added (n = 1) or taken away (n = -1).
 
+    A cell of the table has the sum of their numbers, the exclusive or of
+    their digests, and that of the digests' hashes.
+    """
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digests"), F.lit(0).cast("long").alias("checks"))
+
+    def cells(singles: Column, part: int) -> Column:
+        low = _LENGTH_BITS + part * _SIDE_BITS
+        return F.transform(F.sequence(F.lit(0), F.lit(_SIDE - 1)), lambda side: F.aggregate(
+            F.filter(singles, lambda c: F.shiftrightunsigned(c["digests"], low).bitwiseAND(F.lit(_SIDE - 1)) == side),
+            empty, lambda cell, c: F.struct(
+                (cell["n"] + c["n"]).alias("n"), cell["digests"].bitwiseXOR(c["digests"]).alias("digests"),
+                cell["checks"].bitwiseXOR(c["checks"]).alias("checks"))))
 
-def table(digests: Column) -> Column:
-    """The cells of a table: number of digests, their exclusive or, and that of their hashes."""
-    return F.transform(F.sequence(F.lit(0), F.lit(_CELLS - 1)), lambda cell: let(
-        F.filter(digests, lambda d: _in_cell(d, cell)), lambda held: F.struct(
-            F.size(held).alias("n"), _xor(held).alias("digests"),
-            _xor(F.transform(held, lambda d: F.xxhash64(d))).alias("checks"))))
+    return let(singles, lambda held: F.concat(*[cells(held, part) for part in range(3)]))
 
 
 def _subtract(cells: Column, other: Column) -> Column:
@@ -68,18 +75,14 @@ def differing_length(cells: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digests"]) == c["checks"]))
 
         def remove(found: Column) -> Column:
-            added = F.transform(F.filter(found, lambda c: c["n"] > 0), lambda c: c["digests"])
-            missing = F.transform(F.filter(found, lambda c: c["n"] < 0), lambda c: c["digests"])
             return F.struct(
-                _subtract(_subtract(state["cells"], table(added)), F.transform(table(missing), lambda c: F.struct(
-                    (-c["n"]).alias("n"), c["digests"], c["checks"]))).alias("cells"),
+                _subtract(state["cells"], table(found)).alias("cells"),
                 (state["length"] + F.aggregate(found, F.lit(0).cast("long"), lambda total, c: total + _length(
-                    c["digests"]))).alias("length"),
-                (F.size(found) > 0).alias("going"))
+                    c["digests"]))).alias("length"))
 
-        return F.when(state["going"], let(F.array_distinct(single), remove)).otherwise(state)
+        return let(F.array_distinct(single), lambda found: F.when(F.size(found) > 0, remove(found)).otherwise(state))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).cast("long").alias("length"), F.lit(True).alias("going"))
+    start = F.struct(cells.alias("cells"), F.lit(0).cast("long").alias("length"))
     return let(F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, peel), lambda end: F.when(
         F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["digests"] == 0)), end["length"]))
 
@@ -96,13 +99,13 @@ def likeness(a: Column, b: Column) -> Column:
                 d, _LENGTH_BITS + 3 * _SIDE_BITS), tables) == k)
 
         return F.aggregate(F.sequence(F.lit(0), tables - 1), F.lit(0).cast("long"), lambda total, k: F.when(
-            total.isNotNull(), total + differing_length(_subtract(table(part(a, k)), table(part(b, k))))))
+            total.isNotNull(), total + differing_length(_subtract(table(_as_cells(part(a, k))), table(_as_cells(part(b, k)))))))
 
     def total(digests: Column) -> Column:
         return F.aggregate(digests, F.lit(0).cast("long"), lambda t, d: t + _length(d))
 
     differing = F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_DOUBLINGS)), F.lit(None).cast("long"), lambda found, k:
-                            F.coalesce(found, attempt(F.pow(F.lit(4), k).cast("int"))))
+                            F.coalesce(found, F.when(found.isNull(), let(F.pow(F.lit(4), k).cast("int"), attempt))))
     exact = total(F.array_except(a, b)) + total(F.array_except(b, a))
     return let(total(a) + total(b), lambda both: F.when(both == 0, 1.0).otherwise(
         1 - F.coalesce(differing, exact) / both))
@@ -110,7 +113,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprint(digests: Column) -> Column:
     """A table as text: each cell's count and digests in hexadecimal."""
-    return F.array_join(F.transform(table(digests), lambda c: F.concat_ws(
+    return F.array_join(F.transform(table(_as_cells(digests)), lambda c: F.concat_ws(
         ":", F.hex(c["n"]), F.hex(c["digests"]))), " ")
 
 

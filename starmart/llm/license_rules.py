@@ -102,7 +102,7 @@ CLAUSES = """
 4 | public-domain | dedicated | dedicated to the public domain
 4 | public-domain | domain | (?:placed|released|is) (?:in|into|in to) the public domain
 5 | proprietary | reserved | all rights reserved
-5 | proprietary | reserved | tous droits réservés
+5 | proprietary | droits | tous droits réservés
 5 | proprietary | reservados | todos los derechos reservados
 5 | proprietary | vorbehalten | alle rechte vorbehalten
 5 | proprietary | confidential | proprietary and confidential

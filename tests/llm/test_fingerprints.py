@@ -12,7 +12,7 @@ from tests.llm.common import SCHEMA, words
 
 
 def passages(text):
-    return {p for p in re.split(r"\n+|(?<=[.!?]) +", text or "") if p}
+    return {p for p in re.split(r"\n+|(?<=[.!?]) +(?=[A-D])", text or "") if p}
 
 
 def plain_likeness(a, b):
@@ -39,7 +39,7 @@ def test_likeness_matches_set_comparison(spark):
 def test_edited_documents(spark, tmp_path):
     rng = random.Random(12)
     texts = {i * 3: "\n".join(words(rng, 8) for _ in range(rng.randint(0, 30))) for i in range(40)}
-    texts |= {121: None, 124: "ü𝒳" * 9, 127: "", 130: "last one. " * 4}
+    texts |= {121: None, 124: "ü𝒳" * 9, 127: "", 130: "Breaks here. " * 4 + "And. But. "}
     rows = [(i, t, None, None, None) for i, t in texts.items()]
     spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in q_edited_documents(spark, str(tmp_path)).collect()}
