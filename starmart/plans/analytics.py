@@ -220,11 +220,12 @@ def user_sessions(st: Staging, gap_seconds: int = 1800) -> DataFrame:
 def cohort_retention(st: Staging) -> DataFrame:
     """Monthly cohorts by first rating month and how many rate again in later months."""
     r = st.distinct_ratings.where(F.col("rated_at").isNotNull())
-    active = r.select("user_id", month_start("rated_at").alias("month")).distinct()
-    cohorts = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    # A struct key also matches rows without a user, which count as one rater.
+    active = r.select(F.struct("user_id").alias("rater"), month_start("rated_at").alias("month")).distinct()
+    cohorts = active.groupBy("rater").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
-    return (active.join(cohorts, "user_id")
+    return (active.join(cohorts, "rater")
             .groupBy("cohort_month", since.alias("months_since"))
             .agg(F.count(F.lit(1)).alias("active_users"))
             .join(sizes, "cohort_month")
@@ -513,7 +514,8 @@ SELECT c.cohort_month,
        ((year(a.month) - year(c.cohort_month)) * 12 + month(a.month) - month(c.cohort_month))
          ::INTEGER AS months_since,
        s.cohort_size::BIGINT AS cohort_size, count(*)::BIGINT AS active_users
-FROM a JOIN c USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2, 3
+FROM a JOIN c ON a.user_id IS NOT DISTINCT FROM c.user_id
+JOIN s ON s.cohort_month = c.cohort_month GROUP BY 1, 2, 3
 """
 
 MOVIE_DAILY_TREND_SQL = f"""
@@ -533,9 +535,8 @@ _FACT_ONCE = """
 WITH du AS (
   SELECT u.id AS dim_userid, ag.name AS age_group, u.gender, o.name AS occupation
   FROM users u JOIN age_group ag ON u.age = ag.id JOIN occupations o ON u.occupation_id = o.id),
-mg AS (SELECT m.id AS movie_id,
-         (SELECT min(g.name) FROM genres_movies gm JOIN genres g ON g.id = gm.genre_id
-          WHERE gm.movie_id = m.id) AS main_genre FROM movies m),
+mg AS (SELECT movies.id AS movie_id, min(name) AS main_genre FROM movies
+  LEFT JOIN genres_movies ON movie_id = movies.id LEFT JOIN genres ON genres.id = genre_id GROUP BY 1),
 f AS (SELECT DISTINCT r.id, r.rating, r.rated_at, du.*, mg.main_genre
       FROM ratings r JOIN du ON du.dim_userid = r.user_id JOIN mg ON mg.movie_id = r.movie_id
       WHERE r.rated_at IS NOT NULL)

@@ -146,19 +146,17 @@ def dashboard_publish(spark: SparkSession, warehouse_root: str,
 
 # ------------------------------------------------------------------ export
 
-def fact_export_by_month(fact: DataFrame, target: str, slices_per_month: int = 8,
-                         rows_per_file: int = 5_000_000) -> DataFrame:
+def fact_export_by_month(fact: DataFrame, target: str, rows_per_file: int = 5_000_000) -> DataFrame:
     """Write the fact partitioned by year and month of the rating; rows per folder written.
 
     Dynamic partition overwrite replaces only the months present in ``fact``
     and leaves other months' folders as they were.  Rows are clustered by
-    month and a hash slice, so each month is written by a few tasks (never
-    one task for a month that holds a large share) into a few files.
+    month, and adaptive execution splits a large month over as many tasks as
+    its size needs.
     """
     out = (fact.withColumn("year", F.year("rating_datetime"))
            .withColumn("month", F.month("rating_datetime")))
-    clustered = out.repartition("year", "month",
-                                F.pmod(F.xxhash64("fact_ratingid"), F.lit(slices_per_month)))
+    clustered = out.hint("rebalance", "year", "month")
     (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", rows_per_file).partitionBy("year", "month").parquet(target))
     spark = fact.sparkSession

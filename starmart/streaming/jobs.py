@@ -45,11 +45,11 @@ def configure_state_store(spark: SparkSession) -> None:
                             "RocksDBStateStoreProvider")
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read stored table ``name`` under ``root`` as a stream of its files, in file order."""
+def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
+    """Read stored table ``name`` under ``root`` as a stream of its files, in batches by volume."""
     schema = STAGING_SCHEMAS.get(name) or EXTRA_SCHEMAS[name]
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(jpath).isDirectory():
@@ -109,8 +109,12 @@ def ratings_ingest(spark: SparkSession, root: str, target: str, checkpoint: str)
 
 
 def hourly_counts(spark: SparkSession, root: str, target: str, checkpoint: str,
-                  lateness: str = "31 days") -> DataFrame:
-    """Ratings and mean rating per one-hour event-time window, late rows included."""
+                  lateness: str = "31 days 1 second") -> DataFrame:
+    """Ratings and mean rating per one-hour event-time window, late rows included.
+
+    A row exactly as late as the watermark delay is dropped, so the delay is a
+    second longer than the month that rows may be late.
+    """
     s = (stream_table(spark, root, "ratings").where(F.col("rated_at").isNotNull())
          .withColumn("_event", event_time("rated_at"))
          .withWatermark("_event", lateness)
@@ -166,27 +170,30 @@ def rating_enrichment(spark: SparkSession, root: str, target: str, checkpoint: s
 def landing_load(spark: SparkSession, root: str, warehouse: str, checkpoint: str) -> DataFrame:
     """Load uploaded files as they land: staging rows, quarantine and a per-file summary.
 
-    Each micro-batch skips files already summarised, then writes loaded rows
-    and rejects partitioned by file name (a replay overwrites its own
-    partitions) and finally the file's summary row, which marks it loaded.
+    Each micro-batch stores its records and then loads every file it touched
+    from all records received so far, so a file that arrives in several parts
+    ends up whole.  Rows, rejects and the summary are partitioned by file
+    name; a replay or a later part overwrites the partitions of its files.
     """
-    summary_path = f"{warehouse}/load_summary"
+    summary_path, received_path = f"{warehouse}/load_summary", f"{warehouse}/received"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(summary_path)
-        done = fs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs)
-        if done:
-            loaded = spark.read.parquet(summary_path).select("file_name")
-            batch = batch.join(loaded, "file_name", "left_anti")
-        batch = batch.persist()
+        if batch.isEmpty():
+            return
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(received_path))
+        received = spark.read.parquet(received_path)
+        touched = received.where(F.col("batch_id") == batch_id).select("file_name").distinct()
+        batch = (received.drop("batch_id").join(touched, "file_name", "left_semi")
+                 .dropDuplicates(["file_name", "record_no"]).select(*batch.columns).persist())
         for t in LOADABLE_TABLES:
             good, _ = load_records(batch.where(F.col("file_name").startswith(f"{t}-")), t)
             (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("file_name").parquet(f"{warehouse}/staging/{t}"))
         (reject_report(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(f"{warehouse}/quarantine"))
-        (file_summary(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+        (file_summary(batch).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
          .parquet(summary_path))
         batch.unpersist()
 
@@ -249,8 +256,9 @@ def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpo
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
     def exists(p: str) -> bool:
-        path = jpath(p)
-        return bool(path.getFileSystem(hconf).exists(path))
+        """Whether any batch has stored rows; a batch without rows leaves no partition."""
+        path = jpath(f"{p}/batch_id=*")
+        return bool(path.getFileSystem(hconf).globStatus(path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("rated_at").isNotNull()).dropDuplicates(["id"])
@@ -261,6 +269,8 @@ def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpo
                      F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(events_path))
+        if not exists(events_path):
+            return
         events = spark.read.parquet(events_path)
         touched = (events.where(F.col("batch_id") == batch_id).groupBy("_u")
                    .agg(F.min("rated_at").alias("_first_new")))
