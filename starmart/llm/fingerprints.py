@@ -3,9 +3,8 @@
 A text is cut into passages, and each passage's digest is added to three cells
 of a small table.  Subtracting the tables of two versions cancels what they
 share.  Cells left with a single digest give it up, which frees other cells,
-until all differing digests are recovered.  If the tables are too small for
-that, the comparison is retried with the digests dealt over four times as many
-tables.
+until all differing digests are recovered.  Where a table is too small for
+that, the comparison is retried with its digests dealt over eight tables.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ _SIDE_BITS = 4
 _SIDE = 1 << _SIDE_BITS  # cells a digest can fall into, in each of three parts of a table
 _LENGTH_BITS = 16
 _ROUNDS = 10
-_MOST_DOUBLINGS = 7
+_RETRY_BITS = 3
+_MOST_RETRIES = 7
 
 
 def passage_digests(text: Column) -> Column:
@@ -90,25 +90,40 @@ def differing_length(cells: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of two texts' length, from 0 to 1, that lies in common passages, from their digests.
 
-    Texts without passages are alike.  Should the largest number of tables
-    not do, the digests themselves are compared.
+    Texts without passages are alike.  Where a pair of tables can't be
+    resolved, only its own digests are dealt over eight pairs of tables and
+    tried again.  What the last retry leaves is compared digest by digest.
     """
-    def attempt(tables: Column) -> Column:
-        def part(digests: Column, k: Column) -> Column:
-            return F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(
-                d, _LENGTH_BITS + 3 * _SIDE_BITS), tables) == k)
-
-        return F.aggregate(F.sequence(F.lit(0), tables - 1), F.lit(0).cast("long"), lambda total, k: F.when(
-            total.isNotNull(), total + differing_length(_subtract(table(_as_cells(part(a, k))), table(_as_cells(part(b, k)))))))
+    zero = F.lit(0).cast("long")
 
     def total(digests: Column) -> Column:
-        return F.aggregate(digests, F.lit(0).cast("long"), lambda t, d: t + _length(d))
+        return F.aggregate(digests, zero, lambda t, d: t + _length(d))
 
-    differing = F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_DOUBLINGS)), F.lit(None).cast("long"), lambda found, k:
-                            F.coalesce(found, F.when(found.isNull(), let(F.pow(F.lit(4), k).cast("int"), attempt))))
-    exact = total(F.array_except(a, b)) + total(F.array_except(b, a))
-    return let(total(a) + total(b), lambda both: F.when(both == 0, 1.0).otherwise(
-        1 - F.coalesce(differing, exact) / both))
+    def dealt(pair: Column, retry: Column) -> Column:
+        low = _LENGTH_BITS + 3 * _SIDE_BITS + retry * _RETRY_BITS
+
+        def part(digests: Column, k: Column) -> Column:
+            return F.filter(digests, lambda d: F.call_function("shiftrightunsigned", d, low).bitwiseAND(
+                F.lit((1 << _RETRY_BITS) - 1)) == k)
+
+        return F.transform(F.sequence(F.lit(0), F.lit((1 << _RETRY_BITS) - 1)), lambda k: F.struct(
+            part(pair["a"], k).alias("a"), part(pair["b"], k).alias("b")))
+
+    def attempt(state: Column, retry: Column) -> Column:
+        tried = F.transform(state["open"], lambda p: F.struct(
+            p["a"].alias("a"), p["b"].alias("b"), differing_length(
+                _subtract(table(_as_cells(p["a"])), table(_as_cells(p["b"])))).alias("length")))
+        return let(tried, lambda pairs: F.struct(
+            (state["length"] + F.aggregate(pairs, zero, lambda t, p: t + F.coalesce(p["length"], zero)))
+            .alias("length"),
+            F.flatten(F.transform(F.filter(pairs, lambda p: p["length"].isNull()), lambda p: dealt(p, retry)))
+            .alias("open")))
+
+    start = F.struct(zero.alias("length"), F.array(F.struct(a.alias("a"), b.alias("b"))).alias("open"))
+    end = F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_RETRIES)), start, attempt, lambda state: F.aggregate(
+        state["open"], state["length"], lambda t, p: t + total(F.array_except(p["a"], p["b"]))
+        + total(F.array_except(p["b"], p["a"]))))
+    return let(total(a) + total(b), lambda both: F.when(both == 0, 1.0).otherwise(1 - end / both))
 
 
 def fingerprint(digests: Column) -> Column:
