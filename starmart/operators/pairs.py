@@ -1,18 +1,9 @@
-"""Item pairs that share at least ``t`` elements, without pairing inside hot elements.
+"""Item pairs that share at least ``t`` elements.
 
-Finding pairs of tags carried by the same movies, or movies rated by the
-same users, by self-joining on the shared element emits every pair inside
-every element's group: the blockbuster movie, or the user who rates
-everything, would produce a quadratic number of pairs in one place.
-
-Prefix filtering avoids that.  Order elements globally by frequency, rarest
-first.  The *prefix* of an item is its elements minus its ``t - 1`` most
-frequent ones.  Two items sharing at least ``t`` elements always share an
-element in their prefixes, so candidates come from self-joining prefixes
-only - and an item's most frequent elements (the hot ones) are never in
-its prefix.  Candidates are then verified exactly by joining the smaller
-item's elements against the other item's (item, element) pairs, a join
-spread by a hash of both keys.
+Items are paired directly on the elements they share, and counts and products
+add up map-side before the pairs are shuffled.  The items of a frequent element
+are dealt into blocks, and every pair of blocks is joined under a key of its
+own, so no task pairs all items of a hot element.
 """
 
 from __future__ import annotations
@@ -20,56 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.topk import top_k_per_group
-
-
-def candidate_pairs(members: DataFrame, item: str, elem: str, t: int) -> DataFrame:
-    """Pairs (item_a < item_b) that may share ``t`` or more elements.
-
-    ``members`` holds distinct (item, elem) rows.  Every pair sharing at
-    least ``t`` elements is among the candidates; others may be too.
-    """
-    sizes = members.groupBy(item).agg(F.count(F.lit(1)).alias("_size"))
-    eligible = members.join(sizes.where(F.col("_size") >= t).select(item), item, "left_semi")
-    freq = eligible.groupBy(elem).agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = eligible.join(freq, elem)
-    if t > 1:
-        top = top_k_per_group(ranked, [item], [F.col("_freq").desc(), F.col(elem).desc()], t - 1,
-                              rank_name="_r", salt_by=elem)
-        prefix = ranked.join(top.select(item, elem), [item, elem], "left_anti")
-    else:
-        prefix = ranked
-    p = prefix.select(item, elem)
-    a = p.select(F.col(item).alias("item_a"), F.col(elem).alias("_e"))
-    b = p.select(F.col(item).alias("item_b"), F.col(elem).alias("_e"))
-    return (a.join(b, "_e").where(F.col("item_a") < F.col("item_b"))
-            .select("item_a", "item_b").distinct())
+BLOCK_ITEMS = 1000
 
 
-def verified_overlaps(members: DataFrame, item: str, elem: str, t: int,
-                      value: str | None = None) -> DataFrame:
+def verified_overlaps(members: DataFrame, item: str, elem: str, t: int, value: str | None = None,
+                      block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Pairs (item_a < item_b) sharing at least ``t`` elements, exactly counted.
 
-    Columns: item_a, item_b, common (shared elements) and, with ``value``,
-    dot (sum over shared elements of the two items' values).
+    ``members`` holds distinct (item, elem) rows; a null element is an element
+    like any other.  Columns: item_a, item_b, common (shared elements) and,
+    with ``value``, dot (sum over shared elements of the two items' values).
     """
-    cols = [item, elem] + ([value] if value else [])
-    m = members.select(*cols)
-    sizes = m.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
-    cand = (candidate_pairs(m.select(item, elem), item, elem, t)
-            .join(sizes.select(F.col(item).alias("item_a"), F.col("_n").alias("_na")), "item_a")
-            .join(sizes.select(F.col(item).alias("item_b"), F.col("_n").alias("_nb")), "item_b"))
-    # Walk the elements of the smaller item of each pair.
-    small_first = F.col("_na") <= F.col("_nb")
-    cand = cand.select("item_a", "item_b",
-                       F.when(small_first, F.col("item_a")).otherwise(F.col("item_b")).alias("_s"),
-                       F.when(small_first, F.col("item_b")).otherwise(F.col("item_a")).alias("_o"))
-    s = m.select(F.col(item).alias("_s"), F.col(elem).alias("_e"),
-                 *([F.col(value).alias("_vs")] if value else []))
-    o = m.select(F.col(item).alias("_o"), F.col(elem).alias("_e"),
-                 *([F.col(value).alias("_vo")] if value else []))
-    walked = cand.join(s, "_s").join(o, ["_o", "_e"])
+    # A struct is a key that plain equality also matches when its field is null.
+    m = members.select(F.col(item).alias("_item"), F.struct(elem).alias("_elem"),
+                       *([F.col(value).alias("_value")] if value else []))
+    m = m.join(m.groupBy("_item").count().where(F.col("count") >= t), "_item", "left_semi")
+    blocks = m.groupBy("_elem").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("_blocks"))
+    dealt = (m.join(blocks, "_elem")
+             .withColumn("_block", F.pmod(F.xxhash64("_item"), F.col("_blocks")).cast("int"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .withColumn("_low", F.least("_block", "_other"))
+             .withColumn("_high", F.greatest("_block", "_other")).drop("_blocks", "_other"))
+    key = ["_elem", "_low", "_high"]
+    others = dealt.select(*key, F.col("_item").alias("_item_b"), F.col("_block").alias("_block_b"),
+                          *([F.col("_value").alias("_value_b")] if value else []))
+    # Items of one block meet in many keys, but count only in that of their own block.
+    met = dealt.join(others, key).where(
+        (F.col("_item") < F.col("_item_b"))
+        & ((F.col("_block") != F.col("_block_b")) | (F.col("_low") == F.col("_high"))))
     aggs = [F.count(F.lit(1)).alias("common")]
     if value:
-        aggs.append(F.sum(F.col("_vs") * F.col("_vo")).alias("dot"))
-    return walked.groupBy("item_a", "item_b").agg(*aggs).where(F.col("common") >= t)
+        aggs.append(F.sum(F.col("_value") * F.col("_value_b")).alias("dot"))
+    return (met.groupBy(F.col("_item").alias("item_a"), F.col("_item_b").alias("item_b")).agg(*aggs)
+            .where(F.col("common") >= t))

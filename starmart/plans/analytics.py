@@ -168,7 +168,9 @@ def user_genre_affinity(st: Staging) -> DataFrame:
                  .groupBy("user_id", "genre_id")
                  .agg(F.count(F.lit(1)).alias("ratings"), F.count("rating").alias("_rated"),
                       F.sum("rating").alias("_sum")))
-    return (per_genre.join(totals, "user_id")
+    # Ratings without a user form a group of their own; a struct key matches it.
+    totals = totals.select(F.struct("user_id").alias("_user"), "_total")
+    return (per_genre.withColumn("_user", F.struct("user_id")).join(totals, "_user")
             .select("user_id", "genre_id", "ratings",
                     (F.col("ratings") / F.col("_total")).alias("share"),
                     (F.col("_sum") / F.col("_rated")).alias("avg_rating")))
@@ -579,7 +581,8 @@ l AS (SELECT DISTINCT gm.movie_id, gm.genre_id FROM genres_movies gm
       JOIN genres g ON g.id = gm.genre_id)
 SELECT r.user_id, l.genre_id, count(*)::BIGINT AS ratings,
        (count(*) / any_value(t.total))::DOUBLE AS share, avg(r.rating)::DOUBLE AS avg_rating
-FROM r JOIN l ON l.movie_id = r.movie_id JOIN t ON t.user_id = r.user_id GROUP BY 1, 2
+FROM r JOIN l ON l.movie_id = r.movie_id JOIN t ON t.user_id IS NOT DISTINCT FROM r.user_id
+GROUP BY 1, 2
 """
 
 RELEASE_DECADE_ACTIVITY_SQL = f"""

@@ -45,7 +45,7 @@ def approx_heavy_hitter_movies(st: Staging, share: float = 0.01) -> DataFrame:
     """
     distinct = st.distinct_ratings
     per_movie = distinct.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings_estimate"))
-    total = distinct.select(F.count(F.lit(1))).scalar()
+    total = per_movie.select(F.sum("ratings_estimate")).scalar()
     return per_movie.where(F.col("ratings_estimate") >= F.lit(share) * total)
 
 

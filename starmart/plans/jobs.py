@@ -9,7 +9,9 @@ writes into the same version folder and ends with the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.reports import (AVG_RATING_BY_YEAR_SQL, FACT_ROWS_SQL,
@@ -47,15 +49,15 @@ def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: st
                       database: str | None = "starmart") -> DataFrame:
     """Build and publish the star from the staging tables; return stored row counts.
 
-    With ``database``, the namespace is created if missing and its seven
-    tables are pointed at the published version, so SQL users can query
-    ``database.fact_ratings``; the marker file stays the source of truth.
+    With ``database``, SQL users find the seven tables in a namespace of this
+    version (see :func:`register_set`).  Intermediate copies lie in the
+    session's work folder, so a run that stops leaves none in the warehouse.
     """
     wh = Warehouse(spark, warehouse_root)
     version = wh.fs.fingerprint([table_path(staging_root, t) for t in STAGING_TABLES],
-                                salt=code_fingerprint())
+                                salt=f"{code_fingerprint()}:{wh.root}")
     if wh.current_version(STAR_SET) != version:
-        scratch = f"{warehouse_root.rstrip('/')}/_work/{version}"
+        scratch = scratch_path(spark, "star-build")
         star = build_star(Staging.read(spark, staging_root), scratch)
         wh.publish_set(STAR_SET, version, star.tables())
         wh.fs.delete(scratch)  # the numbered members written by this run
@@ -65,15 +67,20 @@ def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: st
 
 
 def register_set(spark: SparkSession, wh: Warehouse, set_name: str, database: str,
-                 tables) -> None:
-    """Create ``database`` if missing and point its tables at the current version of a set."""
+                 tables) -> str:
+    """Register the current version of a set as namespace ``<database>_<version>``; return its name.
+
+    A namespace only ever holds the tables of one version, so a reader who
+    stays in it never sees a mix.
+    """
     version = wh.current_version(set_name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` "
-              f"LOCATION '{wh.root}/_catalog/{database}'")
+    namespace = f"{database}_{version}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` "
+              f"LOCATION '{wh.root}/_catalog/{namespace}'")
     for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{t}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{t}` USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{t}` USING parquet "
                   f"LOCATION '{wh.version_path(set_name, version, t)}'")
+    return namespace
 
 
 def code_fingerprint() -> str:
@@ -135,10 +142,8 @@ def dashboard_publish(spark: SparkSession, warehouse_root: str,
     if version is None:
         raise FileNotFoundError(f"no published star under {warehouse_root}")
     reports = star_reports(stored_star(spark, warehouse_root))
-    # Reports are a function of the star version: a rerun for the same version
-    # finds the identical set already published and leaves it for its readers.
-    if wh.current_version(REPORT_SET) != version:
-        wh.publish_set(REPORT_SET, version, reports)
+    # Every run stores a set of its own, so readers of the earlier one are not disturbed.
+    wh.publish_set(REPORT_SET, f"{version}_{uuid.uuid4().hex[:8]}", reports)
     if database:
         register_set(spark, wh, REPORT_SET, database, list(reports))
     return _counts(spark, [(n, wh.read_current(REPORT_SET, n)) for n in reports], "report_name")
@@ -197,21 +202,14 @@ def star_integrity_check(st: Staging, star: Star) -> DataFrame:
     fact_stats = checked.agg(F.count(F.lit(1)).alias("_rows"),
                              F.count_distinct("fact_ratingid").alias("fact_ratings"),
                              F.count(F.when(broken, 1)).alias("broken_keys"))
-    stacked = [
-        fates.select(F.lit("staged_ratings").alias("check_name"),
-                     F.col("staged_ratings").alias("value")),
-        fact_stats.select(F.lit("fact_ratings").alias("check_name"),
-                          F.col("fact_ratings").alias("value")),
-        fates.select(F.lit("dropped_no_time"), F.col("dropped_no_time")),
-        fates.select(F.lit("dropped_no_user"), F.col("dropped_no_user")),
-        fates.select(F.lit("dropped_no_movie"), F.col("dropped_no_movie")),
-        fact_stats.select(F.lit("extra_genre_rows"), F.col("_rows") - F.col("fact_ratings")),
-        fact_stats.select(F.lit("broken_keys"), F.col("broken_keys")),
-    ]
-    out = stacked[0]
-    for s in stacked[1:]:
-        out = out.union(s)
-    return out
+    def checks(stats: DataFrame, values: dict[str, Column]) -> DataFrame:
+        named = [F.struct(F.lit(name).alias("check_name"), value.alias("value"))
+                 for name, value in values.items()]
+        return stats.select(F.explode(F.array(*named)).alias("check")).select("check.*")
+
+    return checks(fates, {c: F.col(c) for c in fates.columns}).union(checks(fact_stats, {
+        "fact_ratings": F.col("fact_ratings"), "extra_genre_rows": F.col("_rows") - F.col("fact_ratings"),
+        "broken_keys": F.col("broken_keys")}))
 
 
 # ------------------------------------------------------------------ inspections and genre reports

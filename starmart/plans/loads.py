@@ -23,21 +23,30 @@ def _files_of(records: DataFrame, table: str) -> DataFrame:
     return records.where(F.col("file_name").startswith(f"{table}-"))
 
 
-def csv_load_tolerant(records: DataFrame, table: str = "ratings") -> DataFrame:
-    """Typed rows of every good record of ``table``'s files, with file_name and record_no."""
-    good, _ = load_records(_files_of(records, table), table)
+def csv_load_tolerant(records: DataFrame, table: str = "ratings",
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Typed rows of every good record of ``table``'s files, with file_name and record_no.
+
+    With a ``warehouse``, the other records go to its ``quarantine`` table
+    with their text and the reason, partitioned by file name.
+    """
+    good, bad = load_records(_files_of(records, table), table)
+    if warehouse is not None:
+        warehouse.write("quarantine", bad, partition_by=["file_name"])
     return good
 
 
 def file_summary(records: DataFrame) -> DataFrame:
-    """Per file: its table, data records, loaded and rejected counts."""
-    def counts(rows: DataFrame, table: str | None) -> DataFrame:
-        name = F.lit(table) if table else F.substring_index(F.col("file_name"), "-", 1)
-        return (rows.groupBy("file_name", name.alias("table_name"))
+    """Per file, also one with only a header: its table, data records, loaded and rejected counts."""
+    def counts(rows: DataFrame, _: str | None) -> DataFrame:
+        return (rows.groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
                      F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected")))
-    return per_table(records, counts)
+    files = records.select("file_name", F.substring_index("file_name", "-", 1).alias("table_name")).distinct()
+    return (files.join(per_table(records, counts), "file_name", "left")
+            .select("file_name", "table_name", *[F.coalesce(c, F.lit(0)).alias(c)
+                                                 for c in ("records", "loaded", "rejected")]))
 
 
 def stage_load_all(records: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
@@ -64,7 +73,8 @@ def csv_load_strict(records: DataFrame, file_name: str, table: str = "users") ->
 # ------------------------------------------------------- (spark, root) queries
 
 def q_csv_load_tolerant(spark: SparkSession, root: str) -> DataFrame:
-    return csv_load_tolerant(read_table(spark, root, "landing_records"), "ratings")
+    return csv_load_tolerant(read_table(spark, root, "landing_records"), "ratings",
+                             Warehouse(spark, scratch_path(spark, "csv_load_tolerant")))
 
 
 def q_csv_reject_report(spark: SparkSession, root: str) -> DataFrame:
@@ -77,10 +87,10 @@ def q_stage_load_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def q_csv_load_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Strict load of every users upload; the first bad record fails the run."""
+    """Strict load of the first users upload; a bad record fails the run."""
     records = read_table(spark, root, "landing_records")
-    users_files = records.where(F.col("file_name").startswith("users-"))
-    return strict_rows(users_files, "users")
+    first = _files_of(records, "users").agg(F.min("file_name")).first()[0]
+    return csv_load_strict(records, first)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -172,17 +172,16 @@ def reject_report(records: DataFrame) -> DataFrame:
 
 
 def strict_rows(records: DataFrame, table: str) -> DataFrame:
-    """Good rows of ``table``; evaluating it fails on the first bad record.
+    """Rows of ``table`` if every data record is good; otherwise fails before it returns any.
 
-    The check decides which rows exist, so Catalyst cannot prune it: a bad
-    field fails the run even when the caller selects only other columns.
+    All records are checked in full first, so a bad field also fails a caller
+    that would read only some rows or columns.
     """
-    typed = typed_rows(split_records(table_records(records, table)), table)
-    cols = [f.name for f in STAGING_SCHEMAS[table].fields]
-    message = F.concat(F.lit("bad record in "), F.col("file_name"), F.lit(" at record "),
-                       F.col("record_no").cast("string"), F.lit(": "), F.col("reason"))
-    guard = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-    return rows_where(typed, guard.cast("boolean"), [*cols, "file_name", "record_no"])
+    good, bad = load_records(records, table)
+    first = bad.orderBy("file_name", "record_no").first()
+    if first is not None:
+        raise ValueError(f"bad record in {first.file_name} at record {first.record_no}: {first.reason}")
+    return good
 
 
 def read_upload_files(spark, path: str) -> DataFrame:

@@ -60,15 +60,17 @@ class FileSystem:
             self._fs(p).delete(self._path(p), True)
 
     def fingerprint(self, paths: list[str], salt: str = "") -> str:
-        """A short hash of ``salt`` and the paths, sizes and modification times of ``paths``."""
+        """A short hash of ``salt`` and the path, size and modification time of every file under ``paths``."""
         h = hashlib.sha1(salt.encode())
         for p in paths:
             fs, path = self._fs(p), self._path(p)
             h.update(p.encode())
             if fs.exists(path):
-                summary = fs.getContentSummary(path)
-                status = fs.getFileStatus(path)
-                h.update(f"{summary.getLength()}:{status.getModificationTime()}".encode())
+                files, found = fs.listFiles(path, True), []
+                while files.hasNext():
+                    f = files.next()
+                    found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+                h.update("\n".join(sorted(found)).encode())
         return h.hexdigest()[:16]
 
 

@@ -142,11 +142,12 @@ def test_time_of_day_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_fact_time_keys_split_path(spark, monkeypatch):
-    """Beyond the broadcast bound, whole seconds and fractions take their keys separately."""
+def test_fact_time_keys_name_the_exact_time(spark):
+    """Times with and without a fraction of a second both lead to their own member."""
+    from starmart.functions.calendar import time_of_day_micros
     from tests.conftest import sf
     data = Staging.read(spark, sf("sf0.001"))
-    expected = sorted(rows_of(star.fact_ratings(data)), key=repr)
-    assert any(r[1].microsecond for r in expected)
-    monkeypatch.setattr(star, "MAX_BROADCAST_FRACTIONAL_TIMES", -1)
-    assert sorted(rows_of(star.fact_ratings(data)), key=repr) == expected
+    fact = star.fact_ratings(data).select("dim_timeid", time_of_day_micros("rating_datetime").alias("t"))
+    found = fact.join(star.dim_time_keyed(data), "dim_timeid").select("t", "micros").collect()
+    assert len(found) == fact.count() and all(r.t == r.micros for r in found)
+    assert any(r.t % 1_000_000 for r in found)

@@ -100,8 +100,11 @@ def test_warehouse_refresh_twice_and_publish(spark):
     second = dict(rows_of(jobs.warehouse_refresh(spark, sf("sf0.001"), root)))
     assert first == second and set(first) == set(Star.TABLES)
     assert wh.current_version(jobs.STAR_SET) == version
-    assert not wh.fs.exists(f"{root}/_work/{version}")
+    assert wh.fs.list_names(root) == ["_catalog", jobs.STAR_SET]
     reports = dict(rows_of(jobs.dashboard_publish(spark, root)))
+    before = wh.current_version(jobs.REPORT_SET)
+    assert dict(rows_of(jobs.dashboard_publish(spark, root))) == reports
+    assert wh.current_version(jobs.REPORT_SET) != before
     assert reports["ratings_by_year"] == wh.read_current(jobs.REPORT_SET, "ratings_by_year").count()
 
 
@@ -145,8 +148,20 @@ def test_refresh_registers_tables_in_namespace(spark):
     jobs.warehouse_refresh(spark, sf("sf0.001"), root, database="starmart_test")
     counts = dict(rows_of(jobs.warehouse_refresh(spark, sf("sf0.001"), root,
                                                  database="starmart_test")))
-    assert spark.table("starmart_test.fact_ratings").count() == counts["fact_ratings"]
-    assert spark.table("starmart_test.dim_dates").count() == counts["dim_dates"]
+    namespace = f"starmart_test_{Warehouse(spark, root).current_version(jobs.STAR_SET)}"
+    assert spark.table(f"{namespace}.fact_ratings").count() == counts["fact_ratings"]
+    assert spark.table(f"{namespace}.dim_dates").count() == counts["dim_dates"]
+
+
+def test_fingerprint_sees_a_change_in_any_file(spark):
+    root = _fresh("prints")
+    spark.range(10).repartition(2).write.parquet(f"{root}/t")
+    fs = Warehouse(spark, root).fs
+    before = fs.fingerprint([f"{root}/t"])
+    assert fs.fingerprint([f"{root}/t"]) == before
+    file = next(n for n in fs.list_names(f"{root}/t") if n.startswith("part-"))
+    os.utime(f"{root}/t/{file}", (1, 1))  # same length, another time
+    assert fs.fingerprint([f"{root}/t"]) != before
 
 
 def test_streaming_sessions_over_many_late_batches(spark, tmp_path):

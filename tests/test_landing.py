@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.loads import csv_load_strict, csv_load_tolerant, file_summary
+from starmart.sources.warehouse import Warehouse
 from starmart.sources.landing import reject_report
 from starmart.sources.staging import EXTRA_SCHEMAS, LENGTH_LIMITS, STAGING_SCHEMAS, read_table
 from tests.conftest import sf
@@ -173,6 +174,29 @@ def test_strict_load_fails_even_on_unselected_column(spark):
         csv_load_strict(records, name).select("id").collect()
 
 
+def test_strict_load_returns_no_row_of_a_bad_file(spark):
+    # Made-up users file whose last record is bad.
+    rows = [("users-92.csv", 1, "id,age,gender,zip_code,occupation_id"), ("users-92.csv", 2, "1,25,F,02139,3"),
+            ("users-92.csv", 3, "2,old,F,02139,3")]
+    records = spark.createDataFrame(rows, EXTRA_SCHEMAS["landing_records"])
+    with pytest.raises(ValueError, match="users-92.csv at record 3"):
+        csv_load_strict(records, "users-92.csv").take(1)
+
+
+def test_summary_lists_a_file_with_only_a_header(spark):
+    records = spark.createDataFrame([("tags-93.csv", 1, "id,user_id,movie_id,tags,created_at")],
+                                    EXTRA_SCHEMAS["landing_records"])
+    assert [tuple(r) for r in file_summary(records).collect()] == [("tags-93.csv", "tags", 0, 0, 0)]
+
+
+def test_tolerant_load_stores_rejects(spark, edge_records, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    good = csv_load_tolerant(edge_records, "ratings", warehouse).count()
+    bad = warehouse.read("quarantine")
+    assert bad.count() > 0 and good + bad.count() == 10
+    assert bad.where("record is null or reason is null").count() == 0
+
+
 def test_strict_load_passes_clean_file(spark):
     # Made-up users file without bad records.
     rows = [("users-91.csv", 1, '"id","age","gender","zip_code","occupation_id"'),

@@ -82,6 +82,8 @@ def test_overlap_pairs_match_brute_force(spark):
     df = spark.createDataFrame(sorted(members), "tag string, movie long")
     got = {(r.item_a, r.item_b): r.common
            for r in verified_overlaps(df, "tag", "movie", 3).collect()}
+    assert got == {(r.item_a, r.item_b): r.common
+                   for r in verified_overlaps(df, "tag", "movie", 3, block_items=4).collect()}
     sets = defaultdict(set)
     for t, m in members:
         sets[t].add(m)
