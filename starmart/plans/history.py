@@ -12,11 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import calendar_columns
+from starmart.functions.calendar import calendar_columns, clock_columns
 from starmart.operators.history import (as_of, change_feed, extract_conflicts,
                                         latest_per_key, scd0_append, scd2_apply, scd2_history)
 from starmart.plans.loads import csv_load_tolerant
-from starmart.plans.star import DATE_COLUMNS, date_dimension, dim_tags
+from starmart.plans.star import DATE_COLUMNS, date_dimension, dim_tags, dim_time_keyed, rating_times
 from starmart.session import scratch_path
 from starmart.sources.landing import load_records
 from starmart.sources.staging import Staging, read_table
@@ -95,6 +95,16 @@ def new_tags(stored: DataFrame, records: DataFrame, scratch: str | None = None)
     return scd0_append(stored, incoming, "tag_name", "dim_tagid", scratch)
 
 
+def new_times(stored: DataFrame, records: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Times of day first seen in uploaded ratings, keyed after the stored maximum key.
+
+    ``stored`` is a time dimension with its ``micros`` (see :func:`starmart.plans.star.dim_time_keyed`).
+    """
+    incoming = rating_times(csv_load_tolerant(records, "ratings")).where("micros is not null")
+    fresh = scd0_append(stored.select("dim_timeid", "micros"), incoming, "micros", "dim_timeid", scratch)
+    return fresh.select("dim_timeid", "micros", *clock_columns("micros"))
+
+
 def scd0_movies_append(st: Staging, records: DataFrame) -> DataFrame:
     """Movies not yet staged, taken from uploads (latest file, then latest record wins)."""
     good, _ = load_records(records.where(F.col("file_name").startswith("movies-")), "movies")
@@ -173,6 +183,15 @@ def q_scd0_dim_dates_append(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("dim_dates")
 
 
+def q_scd0_dim_time_append(spark: SparkSession, root: str) -> DataFrame:
+    """Store the time dimension, then append the times that uploaded ratings bring."""
+    warehouse = Warehouse(spark, scratch_path(spark, "scd0_dim_time"))
+    warehouse.write("dim_time", dim_time_keyed(Staging.read(spark, root)))
+    fresh = new_times(warehouse.read("dim_time"), read_table(spark, root, "landing_records"))
+    warehouse.write("dim_time", fresh, mode="append")
+    return warehouse.read("dim_time").drop("micros")
+
+
 def q_scd0_dim_tags_append(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "scd0_dim_tags_append"))
     wh.write("dim_tags", dim_tags(Staging.read(spark, root)))

@@ -29,6 +29,21 @@ def _good_rows(records, table):
     return {k: v for k, v in good.items() if k[0].startswith(f"{table}-")}
 
 
+def test_uploaded_times_are_appended_after_the_stored_ones(spark):
+    root = sf("sf0.01")
+    before = {tuple(r) for r in star.q_dim_time(spark, root).collect()}
+    after = [tuple(r) for r in history.q_scd0_dim_time_append(spark, root).collect()]
+    assert before <= set(after) and len({r[1] for r in after}) == len(after)
+    records = spark.read.parquet(f"{root}/landing_records.parquet")
+    uploaded = {r.rated_at.time() for r in loads.csv_load_tolerant(records).collect() if r.rated_at}
+    staged = {r.rated_at.time() for r in spark.read.parquet(f"{root}/ratings.parquet")
+              .select("rated_at").distinct().collect() if r.rated_at}
+    new = sorted(r for r in after if r not in before)
+    assert new and len(new) == len(uploaded - staged)
+    assert [r[0] for r in new] == list(range(len(before) + 1, len(after) + 1))
+    assert [r[2:5] for r in new] == [(t.hour, t.minute, t.second) for t in sorted(uploaded - staged)]
+
+
 def test_stage_load_all_summary(spark):
     records = _records(spark, "odd")
     rows = records.collect()
