@@ -4,7 +4,7 @@ A text is cut into passages, and each passage's digest is added to three cells
 of a small table.  Subtracting the tables of two versions cancels what they
 share.  Cells left with a single digest give it up, which frees other cells,
 until all differing digests are recovered.  Where a table is too small for
-that, the comparison is retried with its digests dealt over eight tables.
+that, the comparison is retried with its digests dealt over four tables.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from starmart.operators.keys import assign_dense_keys
 
 # Long paragraphs are cut too, before some sentences only, and at the same places in every version.
 PASSAGE_END = r"\n+|(?<=[.!?]) +(?=[A-D])"
-_SIDE_BITS = 4
-_SIDE = 1 << _SIDE_BITS  # cells a digest can fall into, in each of three parts of a table
+_SIDE_BITS = 4  # choose a digest's cell in each of three parts of a table
 _LENGTH_BITS = 16
 _ROUNDS = 10
-_RETRY_BITS = 3
-_MOST_RETRIES = 7
+_RETRY_BITS = 2
+_MOST_RETRIES = 8
 
 
 def passage_digests(text: Column) -> Column:
@@ -44,6 +43,11 @@ def _as_cells(digests: Column) -> Column:
                                                    F.xxhash64(d).alias("checks")))
 
 
+def sketch(digests: Column) -> Column:
+    """A document's digests with their table, which all its comparisons share."""
+    return F.struct(digests.alias("digests"), table(_as_cells(digests)).alias("cells"))
+
+
 def table(singles: Column) -> Column:
     """A table of cells that hold one digest each, added (n = 1) or taken away (n = -1).
 
@@ -52,13 +56,19 @@ def table(singles: Column) -> Column:
     """
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digests"), F.lit(0).cast("long").alias("checks"))
 
-    def cells(singles: Column, part: int) -> Column:
+    def alike(held: Column, low: int, value: Column) -> Column:
+        return F.filter(held, lambda c: F.shiftrightunsigned(c["digests"], low).bitwiseAND(F.lit(3)) == value)
+
+    def add(cell: Column, c: Column) -> Column:
+        return F.struct((cell["n"] + c["n"]).alias("n"), cell["digests"].bitwiseXOR(c["digests"]).alias("digests"),
+                        cell["checks"].bitwiseXOR(c["checks"]).alias("checks"))
+
+    def cells(held: Column, part: int) -> Column:
         low = _LENGTH_BITS + part * _SIDE_BITS
-        return F.transform(F.sequence(F.lit(0), F.lit(_SIDE - 1)), lambda side: F.aggregate(
-            F.filter(singles, lambda c: F.shiftrightunsigned(c["digests"], low).bitwiseAND(F.lit(_SIDE - 1)) == side),
-            empty, lambda cell, c: F.struct(
-                (cell["n"] + c["n"]).alias("n"), cell["digests"].bitwiseXOR(c["digests"]).alias("digests"),
-                cell["checks"].bitwiseXOR(c["checks"]).alias("checks"))))
+        values = F.sequence(F.lit(0), F.lit(3))
+        # Dealing by two bits, then by the other two, looks at each digest 8 times, not 16.
+        return F.flatten(F.transform(F.transform(values, lambda high: alike(held, low + 2, high)), lambda some:
+                                     F.transform(values, lambda v: F.aggregate(alike(some, low, v), empty, add))))
 
     return let(singles, lambda held: F.concat(*[cells(held, part) for part in range(3)]))
 
@@ -76,22 +86,23 @@ def differing_length(cells: Column) -> Column:
 
         def remove(found: Column) -> Column:
             return F.struct(
-                _subtract(state["cells"], table(found)).alias("cells"),
+                F.when(F.size(found) > 0, _subtract(state["cells"], table(found))).otherwise(state["cells"])
+                .alias("cells"),
                 (state["length"] + F.aggregate(found, F.lit(0).cast("long"), lambda total, c: total + _length(
-                    c["digests"]))).alias("length"))
+                    c["digests"]))).alias("length"), (F.size(found) > 0).alias("moving"))
 
-        return let(F.array_distinct(single), lambda found: F.when(F.size(found) > 0, remove(found)).otherwise(state))
+        return F.when(state["moving"], let(F.array_distinct(single), remove)).otherwise(state)
 
-    start = F.struct(cells.alias("cells"), F.lit(0).cast("long").alias("length"))
+    start = F.struct(cells.alias("cells"), F.lit(0).cast("long").alias("length"), F.lit(True).alias("moving"))
     return let(F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, peel), lambda end: F.when(
         F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["digests"] == 0)), end["length"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of two texts' length, from 0 to 1, that lies in common passages, from their digests.
+    """Share of two texts' length, from 0 to 1, that lies in common passages, from their sketches.
 
     Texts without passages are alike.  Where a pair of tables can't be
-    resolved, only its own digests are dealt over eight pairs of tables and
+    resolved, only its own digests are dealt over four pairs of tables and
     tried again.  What the last retry leaves is compared digest by digest.
     """
     zero = F.lit(0).cast("long")
@@ -110,25 +121,28 @@ def likeness(a: Column, b: Column) -> Column:
             part(pair["a"], k).alias("a"), part(pair["b"], k).alias("b")))
 
     def attempt(state: Column, retry: Column) -> Column:
-        tried = F.transform(state["open"], lambda p: F.struct(
+        tried = F.transform(F.flatten(F.transform(state["open"], lambda p: dealt(p, retry))), lambda p: F.struct(
             p["a"].alias("a"), p["b"].alias("b"), differing_length(
                 _subtract(table(_as_cells(p["a"])), table(_as_cells(p["b"])))).alias("length")))
         return let(tried, lambda pairs: F.struct(
             (state["length"] + F.aggregate(pairs, zero, lambda t, p: t + F.coalesce(p["length"], zero)))
-            .alias("length"),
-            F.flatten(F.transform(F.filter(pairs, lambda p: p["length"].isNull()), lambda p: dealt(p, retry)))
-            .alias("open")))
+            .alias("length"), F.filter(pairs, lambda p: p["length"].isNull()).alias("open")))
+
+    def retried(a: Column, b: Column) -> Column:
+        start = F.struct(zero.alias("length"), F.array(F.struct(
+            a.alias("a"), b.alias("b"), F.lit(None).cast("long").alias("length"))).alias("open"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_RETRIES - 1)), start, attempt, lambda state: F.aggregate(
+            state["open"], state["length"], lambda t, p: t + total(F.array_except(p["a"], p["b"]))
+            + total(F.array_except(p["b"], p["a"]))))
 
-    start = F.struct(zero.alias("length"), F.array(F.struct(a.alias("a"), b.alias("b"))).alias("open"))
-    end = F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_RETRIES)), start, attempt, lambda state: F.aggregate(
-        state["open"], state["length"], lambda t, p: t + total(F.array_except(p["a"], p["b"]))
-        + total(F.array_except(p["b"], p["a"]))))
-    return let(total(a) + total(b), lambda both: F.when(both == 0, 1.0).otherwise(1 - end / both))
+    both = total(a["digests"]) + total(b["digests"])
+    differing = F.coalesce(differing_length(_subtract(a["cells"], b["cells"])), retried(a["digests"], b["digests"]))
+    return let(both, lambda both: F.when(both == 0, 1.0).otherwise(1 - differing / both))
 
 
-def fingerprint(digests: Column) -> Column:
+def fingerprint(sketched: Column) -> Column:
     """A table as text: each cell's count and digests in hexadecimal."""
-    return F.array_join(F.transform(table(_as_cells(digests)), lambda c: F.concat_ws(
+    return F.array_join(F.transform(sketched["cells"], lambda c: F.concat_ws(
         ":", F.hex(c["n"]), F.hex(c["digests"]))), " ")
 
 
@@ -163,10 +177,12 @@ def q_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 4)).cast("int")), "head")
     rows = with_next_document(read_documents(spark, folder)).withColumn("edited", edited)
     rows = rows.select("id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                       passage_digests(F.col("text")).alias("digests"),
-                       passage_digests(F.col("edited")).alias("edited_digests"), "next_digests")
+                       passage_digests(F.col("text")).alias("own"), passage_digests(F.col("edited")).alias("edited"),
+                       "next_digests")
+    rows = rows.select("id", "n_chars", "edited_sha256", sketch(F.col("own")).alias("own"),
+                       sketch(F.col("edited")).alias("edited"), sketch(F.col("next_digests")).alias("following"))
     return rows.select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
-                       fingerprint(F.col("digests")).alias("fingerprint"),
-                       fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
-                       likeness(F.col("digests"), F.col("edited_digests")).alias("near_edited"),
-                       likeness(F.col("digests"), F.col("next_digests")).alias("near_next"))
+                       fingerprint(F.col("own")).alias("fingerprint"),
+                       fingerprint(F.col("edited")).alias("edited_fingerprint"),
+                       likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+                       likeness(F.col("own"), F.col("following")).alias("near_next"))

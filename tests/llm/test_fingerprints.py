@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.fingerprints import fingerprint, likeness, passage_digests, q_edited_documents
+from starmart.llm.fingerprints import fingerprint, likeness, passage_digests, q_edited_documents, sketch
 from tests.llm.common import SCHEMA, words
 
 
@@ -29,7 +29,7 @@ def test_likeness_matches_set_comparison(spark):
         a = rng.sample(lines, rng.randint(0, 60))
         pairs.append(("\n".join(a), "\n".join(a[:rng.randint(0, len(a))] + rng.sample(lines, rng.randint(0, 30)))))
     df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").repartition(8).select(
-        "i", passage_digests(F.col("a")).alias("a"), passage_digests(F.col("b")).alias("b"))
+        "i", sketch(passage_digests(F.col("a"))).alias("a"), sketch(passage_digests(F.col("b"))).alias("b"))
     got = dict(df.select("i", likeness(F.col("a"), F.col("b"))).collect())
     assert [got[i] for i in range(len(pairs))] == [pytest.approx(plain_likeness(*p)) for p in pairs]
     assert df.where(fingerprint(F.col("a")) == fingerprint(F.col("b"))).count() == sum(
