@@ -16,9 +16,10 @@ from starmart.functions.calendar import calendar_columns, clock_columns
 from starmart.operators.history import (as_of, change_feed, extract_conflicts,
                                         latest_per_key, scd0_append, scd2_apply, scd2_history)
 from starmart.plans.loads import csv_load_tolerant
-from starmart.plans.star import DATE_COLUMNS, date_dimension, dim_tags, dim_time_keyed, rating_times
+from starmart.plans.star import (DATE_COLUMNS, date_dimension, dim_genres, dim_tags, dim_time_keyed,
+                                 rating_times)
 from starmart.session import scratch_path
-from starmart.sources.landing import load_records
+from starmart.sources.landing import load_records, rows_where, split_records, typed_rows
 from starmart.sources.staging import Staging, read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -105,6 +106,21 @@ def new_times(stored: DataFrame, records: DataFrame, scratch: str | None = None)
     return fresh.select("dim_timeid", "micros", *clock_columns("micros"))
 
 
+def new_genres(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Genres first seen in delivered folders, with their own ids; a stored id keeps its name.
+
+    Bad records are skipped.  Where an id is delivered more than once, the
+    first folder and then the first record counts.
+    """
+    parsed = split_records(records.where(F.col("file_name") == "genres.csv"))
+    # A folder holds one genres file, so its name tells the files apart.
+    typed = typed_rows(parsed.withColumn("file_name", F.col("folder")), "genres")
+    good = rows_where(typed, F.col("reason").isNull(), ["id", "name", "file_name", "record_no"])
+    first = good.groupBy(F.col("id").alias("dim_genreid")).agg(
+        F.min(F.struct("file_name", "record_no", "name"))["name"].alias("genre_name"))
+    return first.join(stored.select("dim_genreid"), "dim_genreid", "left_anti")
+
+
 def scd0_movies_append(st: Staging, records: DataFrame) -> DataFrame:
     """Movies not yet staged, taken from uploads (latest file, then latest record wins)."""
     good, _ = load_records(records.where(F.col("file_name").startswith("movies-")), "movies")
@@ -200,6 +216,15 @@ def q_scd0_dim_tags_append(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("dim_tags")
 
 
+def q_scd0_dim_genres_append(spark: SparkSession, root: str) -> DataFrame:
+    """Store the genre dimension, then append the genres that delivered folders bring."""
+    warehouse = Warehouse(spark, scratch_path(spark, "scd0_dim_genres"))
+    warehouse.write("dim_genres", dim_genres(Staging.read(spark, root)))
+    fresh = new_genres(warehouse.read("dim_genres"), read_table(spark, root, "delivery_records"))
+    warehouse.write("dim_genres", fresh, mode="append")
+    return warehouse.read("dim_genres")
+
+
 def q_scd0_movies_append(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "scd0_movies_append"))
     st = Staging.read(spark, root)

@@ -2,7 +2,7 @@
 
 Uploads arrive as records: ``(file_name, record_no, record)``, one CSV record
 each, record 1 of every file being its header.  The staging table is the
-file name before the first ``-``.  Fields are comma-separated and bind by
+file name before the first ``-`` or ``.``.  Fields are comma-separated and bind by
 position to the table's declared columns.  A field may be enclosed in double
 quotes, inside which ``""`` is one quote and commas or line breaks are text.
 An unenclosed empty field or ``\\N`` is null; an enclosed empty field is ''.
@@ -59,7 +59,7 @@ def split_records(records: DataFrame) -> DataFrame:
     """
     data = records.where(F.col("record_no") > 1)
     return (data
-            .withColumn("table_name", F.substring_index(F.col("file_name"), "-", 1))
+            .withColumn("table_name", F.regexp_extract("file_name", r"\A[^-.]*", 0))
             .withColumn("well_formed", F.col("record").rlike(RECORD_PATTERN))
             .withColumn("raw_fields", F.when(
                 F.col("well_formed"),

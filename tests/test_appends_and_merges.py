@@ -134,3 +134,21 @@ def test_fact_ratings_incremental_equals_fact_over_merged_ratings(spark):
     want = con.execute(star.FACT_RATINGS_SQL).fetchall()
     got = rows_of(history.q_fact_ratings_incremental(spark, sf("sf0.01")))
     assert same_rows(got, want)
+
+
+def test_delivered_genres_are_appended_once_and_never_renamed(spark):
+    stored = spark.createDataFrame([(1, "Drama"), (2, None)], "dim_genreid long, genre_name string")
+    rows = [("b", "genres.csv", 1, '"id","name"'), ("b", "genres.csv", 2, '7,"Late"'), ("b", "genres.csv", 3, "1,Other"),
+            ("b", "genres.csv", 4, "8.5,Bad"), ("b", "genres.csv", 5, "9"), ("b", "genres.csv", 6, "10," + "x" * 256),
+            ("a", "genres.csv", 1, '"id","name"'), ("a", "genres.csv", 3, '7,"Second"'), ("a", "genres.csv", 2, "7,Drama"),
+            ("a", "genres.csv", 4, '11," a, ""b"" "'), ("a", "genres.csv", 5, "12,"), ("a", "movies.csv", 2, "13,Film,1999")]
+    records = spark.createDataFrame(rows, "folder string, file_name string, record_no long, record string")
+    fresh = history.new_genres(stored, records)
+    assert same_rows(rows_of(fresh), [(7, "Drama"), (11, ' a, "b" '), (12, None)])
+    assert history.new_genres(stored.unionByName(fresh), records).count() == 0
+
+
+def test_stored_genres_stay_as_they_are(spark):
+    root = sf("sf0.001")
+    before, after = rows_of(star.q_dim_genres(spark, root)), rows_of(history.q_scd0_dim_genres_append(spark, root))
+    assert set(before) <= set(after) and len({r[0] for r in after}) == len(after)
