@@ -1,7 +1,8 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup tables.
 
-A text is cut into passages, and each passage's digest is added to three cells
-of a small table.  Subtracting the tables of two versions cancels what they
+A text is cut into passages at line and sentence ends, and long ones without such
+an end at places that their own characters set, so that an edit changes only the
+passages it touches.  Each passage's digest is added to three cells of a small table.  Subtracting the tables of two versions cancels what they
 share.  Cells left with a single digest give it up, which frees other cells,
 until all differing digests are recovered.  Where a table is too small for
 that, the comparison is retried with its digests dealt over four tables.
@@ -9,6 +10,8 @@ that, the comparison is retried with its digests dealt over four tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,11 @@ from starmart.llm.matches import let
 from starmart.llm.text import read_documents, stored
 from starmart.operators.keys import assign_dense_keys
 
-# Long paragraphs are cut too, before some sentences only, and at the same places in every version.
-PASSAGE_END = r"\n+|(?<=[.!?]) +(?=[A-D])"
+PASSAGE_END = r"\n+|(?<=[.!?।؟۔]) +|(?<=[。！？｡]) *"
+LONG_PASSAGE = 512
+_WINDOW = 8  # characters that decide whether a long passage is cut after them
+_MEAN_PIECE = 128
+_LONGEST_PIECE = 1024
 _SIDE_BITS = 4  # choose a digest's cell in each of three parts of a table
 _LENGTH_BITS = 16
 _ROUNDS = 10
@@ -25,11 +31,38 @@ _RETRY_BITS = 2
 _MOST_RETRIES = 8
 
 
+def _pieces(symbols: Column) -> Column:
+    """A long passage, given as its characters, cut where the hash of the last few characters says so.
+
+    Stretches without such a place, as in repeated characters, are cut at a
+    fixed length from the last one.
+    """
+    n = F.size(symbols)
+
+    def ends_piece(i: Column) -> Column:
+        return F.xxhash64(*[symbols[i - k] for k in range(1, _WINDOW + 1)]).bitwiseAND(F.lit(_MEAN_PIECE - 1)) == 0
+
+    def pairs(bounds: Column, use: Callable[[Column, Column], Column]) -> Column:
+        rest = F.size(bounds) - 1
+        return F.zip_with(F.slice(bounds, F.lit(1), rest), F.slice(bounds, F.lit(2), rest), use)
+
+    cuts = F.concat(F.array(F.lit(0)), F.filter(F.sequence(F.lit(_WINDOW), n - 1), ends_piece), F.array(n))
+    bounds = let(cuts, lambda cuts: F.concat(F.flatten(pairs(cuts, lambda a, b: F.sequence(
+        a, b - 1, F.lit(_LONGEST_PIECE)))), F.array(n)))
+    return let(bounds, lambda bounds: pairs(bounds, lambda a, b: F.array_join(F.slice(symbols, a + 1, b - a), "")))
+
+
+def passages(text: Column) -> Column:
+    """The passages of a text in order, without what separates them."""
+    return F.flatten(F.transform(F.filter(F.split(text, PASSAGE_END, -1), lambda p: p != ""), lambda p: F.when(
+        F.length(p) > LONG_PASSAGE, let(F.split(p, ""), _pieces)).otherwise(F.array(p))))
+
+
 def passage_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the passages of a text; the low bits hold a passage's length."""
     longest = (1 << _LENGTH_BITS) - 1
     return F.array_distinct(F.transform(
-        F.filter(F.split(text, PASSAGE_END, -1), lambda p: p != ""),
+        passages(text),
         lambda p: F.xxhash64(p).bitwiseAND(F.lit(~longest)).bitwiseOR(F.least(F.length(p), F.lit(longest)))))
 
 

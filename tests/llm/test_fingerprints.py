@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.fingerprints import fingerprint, likeness, passage_digests, q_edited_documents, sketch
+from starmart.llm.fingerprints import passages as cut
 from tests.llm.common import SCHEMA, words
 
 
 def passages(text):
-    return {p for p in re.split(r"\n+|(?<=[.!?]) +(?=[A-D])", text or "") if p}
+    return {p for p in re.split(r"\n+|(?<=[.!?]) +", text or "") if p}
 
 
 def plain_likeness(a, b):
@@ -36,6 +37,24 @@ def test_likeness_matches_set_comparison(spark):
         passages(a) == passages(b) for a, b in pairs)
 
 
+def test_an_edit_changes_only_the_passages_it_touches(spark):
+    rng = random.Random(13)
+
+    def letters(alphabet, n):
+        return "".join(rng.choice(alphabet) for _ in range(n))
+
+    # Made-up texts on one line: sentences in lower case and other scripts, and long ones without an end.
+    texts = [" ".join(words(rng, 8) + "." for _ in range(60)), " ".join(letters("абвгдежз ", 50) + "!" for _ in range(60)),
+             "".join(letters("漢字仮名交文例", 30) + "。" for _ in range(60)), words(rng, 1000), letters("漢字仮名交文例𝒳", 6000),
+             "".join(f"{k:04d}" + "-" * 1996 for k in range(20))]
+    pairs = [(i, t, t[:len(t) // 2] + "#new#" + t[len(t) // 2:]) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(pairs, "i int, a string, b string")
+    assert all("".join(r.p) == texts[r.i] for r in df.where("i > 2").select("i", cut(F.col("a")).alias("p")).collect())
+    df = df.select("i", sketch(passage_digests(F.col("a"))).alias("a"), sketch(passage_digests(F.col("b"))).alias("b"))
+    got = dict(df.select("i", likeness(F.col("a"), F.col("b"))).collect())
+    assert all(got[i] > 0.8 for i in range(len(texts))), got
+
+
 def test_edited_documents(spark, tmp_path):
     rng = random.Random(12)
     texts = {i * 3: "\n".join(words(rng, 8) for _ in range(rng.randint(0, 30))) for i in range(40)}
