@@ -1,9 +1,11 @@
 """Secrets in texts: known forms, and strings that pass for random.
 
-Known forms are found by pattern.  Any other long string of letters and digits gets
-the smallest usual encoding that fits it, and a battery of tests for that
+Known forms are found by pattern.  Any other long string of letters and digits,
+except words of lower-case letters only, gets the smallest usual encoding that fits it, and a battery of tests for that
 alphabet: chi-squared for even use of symbols, runs above and below the middle
-of the alphabet, and correlation of neighbouring symbols.  A string is a
+of the alphabet, and correlation of neighbouring symbols.  Strings without a
+digit must also mix their cases like random ones and use rarer letters than
+words do, and strings of digits must not count up or down.  A string is a
 secret if the battery does not rule out randomness and an ordinary string of
 its length would hardly score so evenly; the second chance is held to a false
 discovery rate over all strings of the document.
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.matches import let, places
+from starmart.llm.matches import LOWER, UPPER, let, places
 from starmart.llm.text import read_documents
 
 KINDS = ("assign", "access", "hex", "random")
@@ -22,8 +24,9 @@ ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*[
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX_STRING = "[0-9a-f]{32,}"
 CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
-ALPHABETS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789abcdefghijklmnopqrstuvwxyz",
-             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+DIGITS = "0123456789"
+HEX, BASE_36 = DIGITS + "abcdef", DIGITS + LOWER
+COMMON_LETTERS, COMMON_SHARE = "[acdehilnorstuACDEHILNORSTU]", 0.84  # of the letters in words
 FALSE_DISCOVERIES = 0.01
 LEAST_RANDOMNESS = 0.001
 _NO_SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -38,16 +41,25 @@ def _battery(token: Column) -> Column:
     """(random, ordinary): chances that a random string is less even, and an ordinary one as even."""
     lower, upper = F.lower(token), F.upper(token)
     one_case = (token == lower) | (token == upper)
-    alphabet = (F.when(one_case & lower.rlike("^[0-9a-f]+$"), ALPHABETS[0])
-                .when(token.rlike("^[A-Z2-7]+$"), ALPHABETS[1])
-                .when(one_case & lower.rlike("^[0-9a-z]+$"), ALPHABETS[2]).otherwise(ALPHABETS[3]))
-    text = F.when(lower.rlike("^[0-9a-z]+$") & one_case, lower).otherwise(F.translate(token, "-_", "+/"))
+    alphabet = (F.when(token.rlike("^[0-9]+$"), DIGITS)
+                .when(one_case & lower.rlike("^[0-9a-f]+$"), HEX)
+                .when(token.rlike("^[A-Z]+$"), UPPER)
+                .when(token.rlike("^[A-Z2-7]+$"), UPPER + "234567")
+                .when(one_case & lower.rlike("^[0-9a-z]+$"), BASE_36)
+                .when(token.rlike("^[A-Za-z]+$"), UPPER + LOWER).otherwise(UPPER + LOWER + DIGITS + "+/"))
+
+    def written(alphabet: Column) -> Column:
+        return F.struct(F.when(alphabet.isin(HEX, BASE_36), lower).otherwise(F.translate(token, "-_", "+/"))
+                        .alias("text"), alphabet.alias("alphabet"))
 
     def measure(chosen: Column) -> Column:
         text, alphabet = chosen["text"], chosen["alphabet"]
         symbols = F.split(text, "")
         return F.struct(
             F.length(text).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
+            text.rlike("[0-9]").alias("digits"), F.regexp_count(text, F.lit("[A-Z]")).alias("upper"),
+            F.regexp_count(text, F.lit("[a-z]")).alias("lower"),
+            F.regexp_count(text, F.lit(COMMON_LETTERS)).alias("common"),
             # A symbol that occurs c times adds c squared.
             F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, s: total + F.pow(
                 F.length(text) - F.length(F.replace(text, s, F.lit(""))), F.lit(2.0))).alias("squares"),
@@ -57,8 +69,10 @@ def _battery(token: Column) -> Column:
     def compare(p: Column) -> Column:
         codes, rest = p["codes"], F.size(p["codes"]) - 1
         neighbours = F.zip_with(F.slice(codes, F.lit(1), rest), F.slice(codes, F.lit(2), rest), lambda a, b: a * b)
+        steps = F.zip_with(F.slice(codes, F.lit(1), rest), F.slice(codes, F.lit(2), rest), lambda a, b: F.abs(a - b))
         return F.struct(
-            p["n"].alias("n"), p["k"].alias("k"), p["squares"].alias("squares"),
+            *[p[name].alias(name) for name in ("n", "k", "squares", "digits", "upper", "lower", "common")],
+            F.size(F.filter(steps, lambda s: s <= 1)).alias("steps"),
             F.size(F.filter(codes, lambda c: c > 0)).cast("double").alias("high"),
             F.size(F.filter(neighbours, lambda x: x < 0)).cast("double").alias("changes"),
             F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + x).alias("products"))
@@ -73,10 +87,18 @@ def _battery(token: Column) -> Column:
         least = F.least(1 - _below(uneven), 2 * _below(-F.abs(runs)), 2 * _below(-F.abs(correlation)))
         # Two symbols of an ordinary string agree this often; the excess grows with its length.
         agree = F.greatest(F.lit(0.07), 3 / k)
-        return F.struct(F.least(3 * least, F.lit(1.0)).alias("random"),
-                        _below(uneven - n * (k * agree - 1) / F.sqrt(2 * (k - 1))).alias("ordinary"))
+        even = _below(uneven - n * (k * agree - 1) / F.sqrt(2 * (k - 1)))
+        letters = p["upper"] + p["lower"]
+        cases = F.when((p["upper"] > 0) & (p["lower"] > 0) & ~p["digits"],
+                       2 * _below(-F.abs(p["upper"] - p["lower"]) / F.sqrt(letters)))
+        # Of two random digits, 28% are equal or neighbours; roots even out the spread of counts.
+        counting = F.when(k == len(DIGITS), _below(2 * (F.sqrt((n - 1) * 0.28 + 0.375) - F.sqrt(p["steps"] + 0.375))))
+        rare = F.when(~p["digits"], _below((p["common"] - COMMON_SHARE * letters) / F.sqrt(
+            F.greatest(letters, F.lit(1)) * COMMON_SHARE * (1 - COMMON_SHARE))))
+        return F.struct(F.least(3 * least, F.lit(1.0), cases, counting).alias("random"),
+                        F.greatest(even, rare).alias("ordinary"))
 
-    return let(let(let(F.struct(text.alias("text"), alphabet.alias("alphabet")), measure), compare), score)
+    return let(let(let(let(alphabet, written), measure), compare), score)
 
 
 def _spans(found: Column, kind: str) -> Column:
@@ -93,7 +115,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """(id, base, secrets) per document: arrays of (start, kind, end) in code points, end exclusive.
 
     ``base`` holds the known forms, ``secrets`` those and the strings that
-    pass for random; ``kind`` indexes :data:`KINDS`.  A null text has none.
+    pass for random; ``kind`` indexes :data:`KINDS`.  Strings without a digit
+    or an upper-case letter are taken for words and not tested.  A null text
+    has none.
     One pass over the texts, without a shuffle.
     """
     text = F.col("text")
@@ -108,8 +132,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.coalesce(_spans(F.filter(found(ASSIGNED, 2), lambda p: F.length(p["value"]) >= 8), "assign"), none),
             F.coalesce(_spans(found(ACCESS_KEY), "access"), none),
             F.coalesce(_spans(found(HEX_STRING), "hex"), none))).alias("base"),
-        F.filter(found(CANDIDATE), lambda p: p["value"].rlike("[0-9]")
-                 & p["value"].rlike("[A-Za-z]")).alias("candidates"))
+        F.filter(found(CANDIDATE), lambda p: p["value"].rlike("[0-9A-Z]")).alias("candidates"))
     rows = rows.withColumn("tested", F.transform("candidates", lambda p: F.struct(
         p["start"].alias("start"), p["end"].alias("end"), _battery(p["value"]).alias("chance"))))
     # Benjamini-Hochberg: the largest chance not above its share of the allowed rate.
