@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from starmart.llm.license_rules import license_rules
+from starmart.llm.license_rules import IDENTIFIERS, NOTICES, SPELLINGS, license_rules, written
 from starmart.llm.licenses import PHRASES, q_license_scan, scan_licenses
 from tests.conftest import sf
 from tests.llm.common import SCHEMA, documents
@@ -41,6 +41,18 @@ def test_contained_matches_are_suppressed(spark):
                    [(0, 5, "mit"), (5, 8, "proprietary")], [(0, 5, "lgpl")], []]
 
 
+def test_every_written_form_gets_its_label(spark):
+    notices = [tuple(line.split(" | ")) for line in NOTICES.strip().splitlines()]
+    cases = [(label, f"SPDX-License-Identifier: {name}") for label, name in written(IDENTIFIERS)]
+    cases += [(label, f"See the terms ({name}).") for label, name in written(SPELLINGS)] + notices
+    cases += [("mit", "// SPDX-License-Identifier: MIT"), ("isc", "SPDX-License-Identifier: ISC"),
+              ("lgpl", "This library is LGPLv2.1."), ("mpl", "Licensed under MPLv2"),
+              ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivs 3.0")]
+    rows = scan_licenses(documents(spark, [text for _, text in cases])).collect()
+    got = {r.doc_id: {d.label for d in r.detections} for r in rows}
+    assert [(case, got[i]) for i, case in enumerate(cases) if got[i] != {case[0]}] == []
+
+
 def test_rules_contain_their_required_word():
     rules = license_rules()
     assert len(rules) > 200
