@@ -3,7 +3,8 @@
 A text becomes a normalised TF-IDF vector of its letter bigrams and trigrams,
 hashed into a fixed number of cells.  Each language has several centroids,
 found by clustering a bounded sample of its labelled texts.  The most similar
-centroid names the language; a text that is far from it is rejected.
+centroid names the language.  A text is rejected if it is much farther from it
+than labelled texts of that language and length are from their own centroids.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from starmart.llm.text import map_texts, read_documents, stored
 CELLS = 4096
 UNDETERMINED = "und"
 _CHUNK = 1 << 20
+_SIZES = 24  # lengths are told apart by powers of two, in letter grams
+_LEAST_LABELLED = 20  # fewer texts say too little about usual distances
 
 
 @cache
@@ -58,7 +61,11 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _clusters(vectors: np.ndarray, wanted: int, rounds: int = 10) -> np.ndarray:
-    """Spherical k-means from a farthest-first start."""
+    """Spherical k-means from a farthest-first start.
+
+    Clusters with under 5% of the vectors are left out: a few texts with a
+    wrong label would otherwise teach their own language under its name.
+    """
     centres = vectors[:1]
     while len(centres) < min(wanted, len(vectors)):
         centres = np.vstack([centres, vectors[np.argmin((vectors @ centres.T).max(axis=1))]])
@@ -67,17 +74,48 @@ def _clusters(vectors: np.ndarray, wanted: int, rounds: int = 10) -> np.ndarray:
         sums = np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k]
                          for k in range(len(centres))])
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centres
+    members = np.bincount(np.argmax(vectors @ centres.T, axis=1), minlength=len(centres))
+    return centres[members >= 0.05 * len(vectors)]
+
+
+def _usual_floors(counts: np.ndarray, idf: np.ndarray, clusters: int) -> np.ndarray:
+    """For each length, the similarity that texts of a language hardly ever fall below; 0 if unknown.
+
+    Each half of the texts is compared with centroids of the other half, whole
+    and thinned out to every smaller length.
+    """
+    floors = np.zeros(_SIZES, np.float32)
+    if len(counts) < _LEAST_LABELLED:
+        return floors
+    draw, found = np.random.default_rng(0), [[] for _ in range(_SIZES)]
+    for half in (0, 1):
+        centres = _clusters(_weighted(counts[half::2], idf), clusters)
+        for text in counts[1 - half::2]:
+            size, cells = text.sum(), np.flatnonzero(text)
+            for k in range(min(_SIZES, int(np.log2(size)) + 1)):
+                thinned = np.zeros(CELLS, np.float32)
+                thinned[cells] = draw.binomial(text[cells].astype(np.int64), 2.0 ** k / size)
+                if thinned.any():
+                    found[k].append((centres @ _weighted(thinned, idf)).max())
+    for k, similar in enumerate(found):
+        if len(similar) >= _LEAST_LABELLED:
+            floors[k] = min(np.median(similar) * 2 / 3, np.quantile(similar, 0.02))
+    return np.maximum.accumulate(floors)
 
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages; a text below ``floor`` similarity is rejected."""
+    """Centroids with their languages.
+
+    A text is rejected below ``floor`` similarity, or below the one in
+    ``floors`` for its centroid and length.
+    """
 
     languages: list[str] = field(default_factory=list)
     centroids: np.ndarray = field(default_factory=lambda: np.zeros((0, CELLS), np.float32))
     idf: np.ndarray = field(default_factory=lambda: np.ones(CELLS, np.float32))
     floor: float = 0.1
+    floors: np.ndarray | None = None
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, similarity from 0 to 1, rejected)."""
@@ -87,7 +125,8 @@ class LanguageModel:
         similar = self.centroids @ _weighted(counts, self.idf)
         best = int(np.argmax(similar))
         score = float(np.clip(similar[best], 0, 1))
-        return self.languages[best], score, score < self.floor
+        usual = 0.0 if self.floors is None else self.floors[best, min(_SIZES - 1, int(np.log2(counts.sum())))]
+        return self.languages[best], score, bool(score < max(self.floor, usual))
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,15 +169,18 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
         counts = counts_of(rows)
         centres = _clusters(_weighted(counts, idf), clusters) if len(counts) else []
+        # In a fixed order, so that the same texts always give the same floors.
+        floors = _usual_floors(counts_of(rows.sort_values("grams")), idf, clusters).tobytes()
         return pd.DataFrame({"lang": rows.lang.iloc[0],
-                             "centre": [c.astype(np.float32).tobytes() for c in centres]})
+                             "centre": [c.astype(np.float32).tobytes() for c in centres], "floors": floors})
 
-    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centre binary").collect()
+    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centre binary, floors binary").collect()
     if not found:
         return LanguageModel(floor=floor)
     found.sort(key=lambda r: (r.lang, r.centre))
     return LanguageModel([r.lang for r in found],
-                         np.stack([np.frombuffer(r.centre, np.float32) for r in found]), idf, floor)
+                         np.stack([np.frombuffer(r.centre, np.float32) for r in found]), idf, floor,
+                         np.stack([np.frombuffer(r.floors, np.float32) for r in found]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

@@ -24,6 +24,19 @@ def test_held_out_accuracy(spark):
     assert rows.count() == 1000 and right > 0.97
 
 
+def test_long_texts_of_an_untaught_language_are_rejected(spark):
+    docs = spark.read.parquet(sf("sf0.01") + "/documents.parquet").where("length(text) > 200")
+    for left_out in ("es", "de"):
+        model = fit_languages(docs.where(F.col("lang") != left_out))
+        share = {}
+        for name, text in (("whole", F.col("text")), ("short", F.substring("text", 1, 60))):
+            rows = identify_languages(docs.withColumn("text", text), model, "doc_id", "text", F.col("lang"))
+            share[name] = {r.known: r.rejected for r in rows.groupBy((F.col("lang") != left_out).alias("known")).agg(
+                F.avg(F.col("rejected").cast("int")).alias("rejected")).collect()}
+        assert share["whole"][False] > 0.95, share
+        assert all(s[True] < 0.04 for s in share.values()), share
+
+
 def test_odd_texts_and_rejection(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, lang, rng.randint(1, 60)), lang, None, None)
