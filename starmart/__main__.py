@@ -3,6 +3,7 @@
 Examples::
 
     python -m starmart refresh  --staging s3://b/staging --warehouse s3://b/wh
+    python -m starmart deliver  --folders s3://b/delivered --warehouse s3://b/wh
     python -m starmart publish  --warehouse s3://b/wh
     python -m starmart run ratings_by_year --staging s3://b/staging --out s3://b/out/by_year
     python -m starmart list
@@ -13,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from starmart.plans import analytics, approx, audits, history, jobs, loads, models, reports, star
+from starmart.plans import analytics, approx, audits, deliveries, history, jobs, loads, models, reports, star
 from starmart.streaming import jobs as streaming
 
-MODULES = [star, reports, analytics, audits, loads, history, jobs, approx, models, streaming]
+MODULES = [star, reports, analytics, audits, loads, deliveries, history, jobs, approx, models, streaming]
 
 
 def available_queries() -> dict:
@@ -46,6 +47,10 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--staging", required=True)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--database", default="starmart")
+    deliver = sub.add_parser("deliver", help="build and publish the star from delivered folders of CSV files")
+    deliver.add_argument("--folders", required=True)
+    deliver.add_argument("--warehouse", required=True)
+    deliver.add_argument("--database", default="starmart")
     publish = sub.add_parser("publish", help="store the dashboard reports of the published star")
     publish.add_argument("--warehouse", required=True)
     publish.add_argument("--database", default="starmart")
@@ -65,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "refresh":
         jobs.warehouse_refresh(spark, args.staging, args.warehouse, args.database).show()
+    elif args.command == "deliver":
+        deliveries.deliver(spark, args.folders, args.warehouse, args.database).show(truncate=False)
     elif args.command == "publish":
         jobs.dashboard_publish(spark, args.warehouse, args.database).show()
     else:

@@ -1,10 +1,11 @@
 """Warehouse jobs: refresh the star, publish dashboards, export the fact, reconcile.
 
 ``warehouse_refresh`` builds the seven star tables and publishes them as one
-set: tables are written to a version folder named after a fingerprint of
-the staging inputs, and a marker makes the set current only after every
-table is complete.  A rerun on the same input, or a restart after a stop,
-writes into the same version folder and ends with the same tables.
+set: a marker with a fingerprint of the staging inputs makes the set current
+only after every table is complete.  A rerun on the same input changes nothing,
+and a restart after a stop replaces what the stopped run wrote.  However often
+the jobs run, three sets of tables are stored at most: the current one, the one
+before it, which readers may still use, and the one being written.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: st
                       database: str | None = "starmart") -> DataFrame:
     """Build and publish the star from the staging tables; return stored row counts.
 
-    With ``database``, SQL users find the seven tables in a namespace of this
-    version (see :func:`register_set`).  Intermediate copies lie in the
+    With ``database``, SQL users find the seven tables in a namespace (see
+    :func:`register_set`).  Intermediate copies lie in the
     session's work folder, so a run that stops leaves none in the warehouse.
     """
     wh = Warehouse(spark, warehouse_root)
@@ -68,18 +69,19 @@ def warehouse_refresh(spark: SparkSession, staging_root: str, warehouse_root: st
 
 def register_set(spark: SparkSession, wh: Warehouse, set_name: str, database: str,
                  tables) -> str:
-    """Register the current version of a set as namespace ``<database>_<version>``; return its name.
+    """Register the current set as a namespace ``<database>_<set>_<0..2>``; return its name.
 
-    A namespace only ever holds the tables of one version, so a reader who
-    stays in it never sees a mix.
+    Each place that sets are stored in has a namespace of its own, so a reader
+    who stays in one sees no mix of versions until the set after next is written.
     """
-    version = wh.current_version(set_name)
-    namespace = f"{database}_{version}"
+    seq = wh.published(set_name)[-1][0]
+    namespace = f"{database}_{set_name}_{seq % wh.SLOTS}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` "
               f"LOCATION '{wh.root}/_catalog/{namespace}'")
     for t in tables:
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{t}` USING parquet "
-                  f"LOCATION '{wh.version_path(set_name, version, t)}'")
+                  f"LOCATION '{wh.slot_path(set_name, seq, t)}'")
+        spark.sql(f"REFRESH TABLE `{namespace}`.`{t}`")
     return namespace
 
 
@@ -142,7 +144,7 @@ def dashboard_publish(spark: SparkSession, warehouse_root: str,
     if version is None:
         raise FileNotFoundError(f"no published star under {warehouse_root}")
     reports = star_reports(stored_star(spark, warehouse_root))
-    # Every run stores a set of its own, so readers of the earlier one are not disturbed.
+    # Readers of the earlier set are not disturbed: it stays until the next run but one.
     wh.publish_set(REPORT_SET, f"{version}_{uuid.uuid4().hex[:8]}", reports)
     if database:
         register_set(spark, wh, REPORT_SET, database, list(reports))

@@ -86,21 +86,22 @@ def _convert(text: Column, kind: str) -> tuple[Column, Column]:
     return value, ok
 
 
-def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
+def typed_rows(parsed: DataFrame, table: str,
+               carried: tuple[str, ...] = ("file_name", "record_no", "record")) -> DataFrame:
     """Typed columns of ``table`` plus ``reason`` (null for a good record).
 
     Input: the output of :func:`split_records`; only records of ``table``
     are kept.  Each field is decoded once into its own column, then
     converted and checked; two small projections keep the generated code
     well inside the JVM's method size limit.  Output columns: the table's
-    columns, file_name, record_no, record, reason.
+    columns, the ``carried`` ones and reason.
     """
     schema = STAGING_SCHEMAS[table]
     limits = LENGTH_LIMITS.get(table, {})
     n = len(schema.fields)
     raw = F.col("raw_fields")
     decoded = parsed.where(F.col("table_name") == table).select(
-        "file_name", "record_no", "record", "well_formed", F.size(raw).alias("_n"),
+        *carried, "well_formed", F.size(raw).alias("_n"),
         *[decode_field(F.try_element_at(raw, F.lit(i + 1))).alias(f"_f{i}") for i in range(n)])
     values, checks = [], []
     for i, f in enumerate(schema.fields):
@@ -117,7 +118,7 @@ def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
     null_id = F.when(F.col("_f0").isNull(), F.lit("id is null"))
     field_reasons = F.concat_ws("; ", null_id, *checks)  # concat_ws skips the nulls
     reason = F.coalesce(shape, F.when(field_reasons != "", field_reasons))
-    return decoded.select(*values, "file_name", "record_no", "record", reason.alias("reason"))
+    return decoded.select(*values, *carried, reason.alias("reason"))
 
 
 def rows_where(df: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
@@ -185,7 +186,20 @@ def strict_rows(records: DataFrame, table: str) -> DataFrame:
 
 
 def read_upload_files(spark, path: str) -> DataFrame:
-    """Upload records ``(file_name, record_no, record)`` from CSV files under ``path``.
+    """Upload records ``(file_name, record_no, record)`` from CSV files under ``path`` (a folder or a glob)."""
+    return _file_records(spark, path).select("file_name", "record_no", "record")
+
+
+def read_delivered_folders(spark, path: str) -> DataFrame:
+    """Records ``(folder, file_name, record_no, record)`` of the CSV files in the folders directly under ``path``."""
+    parent = F.element_at(F.split("_file", "/"), -2)
+    return (_file_records(spark, f"{path.rstrip('/')}/*/*.csv")
+            .select(F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B"))).alias("folder"),
+                    "file_name", "record_no", "record"))
+
+
+def _file_records(spark, path: str) -> DataFrame:
+    """Records ``(_file, file_name, record_no, record)`` of CSV files; ``_file`` is the whole path.
 
     Files are read as splittable text, so a large file is spread over many
     tasks.  A record may span lines (a quoted field holding a line break): a
@@ -195,9 +209,10 @@ def read_upload_files(spark, path: str) -> DataFrame:
     split by a window over its lines, and across splits from one small row
     per split - so no task holds more than one split.  Only the lines of
     one record are gathered to rebuild it.  Lines outside quotes that are
-    empty are not records.  ``path`` may be a folder or a glob.
+    empty are not records.
     """
     lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -205,28 +220,28 @@ def read_upload_files(spark, path: str) -> DataFrame:
     quotes = F.length("_line") - F.length(F.replace(F.col("_line"), F.lit('"'), F.lit("")))
     lines = lines.withColumn("_odd", (quotes % 2).cast("int"))
 
-    in_split = Window.partitionBy("file_name", "_split").orderBy("_pos")
+    in_split = Window.partitionBy("_file", "_split").orderBy("_pos")
     before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_splits = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+    earlier_splits = Window.partitionBy("_file").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, -1)
 
     def split_offsets(df: DataFrame, column: str, name: str) -> DataFrame:
-        per_split = df.groupBy("file_name", "_split").agg(F.sum(column).alias("_s"))
-        return per_split.select("file_name", "_split", F.coalesce(
+        per_split = df.groupBy("_file", "_split").agg(F.sum(column).alias("_s"))
+        return per_split.select("_file", "_split", F.coalesce(
             F.sum("_s").over(earlier_splits), F.lit(0)).alias(name))
 
     parity = (lines.join(split_offsets(lines, "_odd", "_odd_before_split"),
-                         ["file_name", "_split"])
+                         ["_file", "_split"])
               .withColumn("_inside", ((F.col("_odd_before_split") + F.coalesce(
                   F.sum("_odd").over(before_in_split), F.lit(0))) % 2) == 1)
               .where(F.col("_inside") | (F.col("_line") != ""))
               .withColumn("_start", (~F.col("_inside")).cast("int")))
     numbered = (parity.join(split_offsets(parity, "_start", "_starts_before_split"),
-                            ["file_name", "_split"])
+                            ["_file", "_split"])
                 .withColumn("record_no", (F.col("_starts_before_split")
                                           + F.sum("_start").over(
                                               in_split.rowsBetween(Window.unboundedPreceding, 0)))
                             .cast("long")))
     pieces = F.array_sort(F.collect_list(F.struct("_split", "_pos", "_line")))
-    return (numbered.groupBy("file_name", "record_no")
+    return (numbered.groupBy("_file", "file_name", "record_no")
             .agg(F.array_join(F.transform(pieces, lambda p: p["_line"]), "\n").alias("record")))

@@ -1,15 +1,17 @@
 """Stored tables and atomic publication of table sets.
 
 A *table set* (the seven star tables, the five dashboard reports) is written
-to a version folder ``<root>/<set>/v=<version>/<table>`` and then published
-by creating one small marker file ``<root>/<set>/_published/<seq>-<version>``.
-Readers take the marker with the greatest sequence number, so they see the
-complete old set or the complete new set, never a mix.  Creating a marker
+to one of three places, ``<root>/<set>/slot=<0..2>/<table>``, and then
+published by creating one small marker file
+``<root>/<set>/_published/<seq>-<version>``, where ``seq`` also tells the
+place.  Readers take the marker with the greatest sequence number, so they see
+the complete old set or the complete new set, never a mix.  Creating a marker
 is a single atomic rename on every Hadoop file system.
 
-Versions are derived from the inputs by the caller, so running a job again
-on the same input - or again after it stopped half-way - writes into the
-same version folder, replacing whatever a stopped run left there.
+The places are used in turn: a publication replaces the set before last, so
+the current set and the one before it stay readable, however often a job runs.
+A run that stops half-way leaves its tables in the place that the next run
+writes to.
 
 File system calls go through the Hadoop ``FileSystem`` of the session, so
 the same code works on local disks, HDFS and object stores.
@@ -106,34 +108,50 @@ class Warehouse:
         return self.fs.exists(self.path(name))
 
     # -- table sets --------------------------------------------------------
+    SLOTS = 3
+
     def _set_dir(self, set_name: str) -> str:
         return f"{self.root}/{set_name}"
 
-    def version_path(self, set_name: str, version: str, table: str) -> str:
-        return f"{self._set_dir(set_name)}/v={version}/{table}"
+    def slot_path(self, set_name: str, seq: int, table: str) -> str:
+        return f"{self._set_dir(set_name)}/slot={seq % self.SLOTS}/{table}"
+
+    def published(self, set_name: str) -> list[tuple[int, str]]:
+        """(sequence number, version) of every publication of a set, oldest first."""
+        markers = [m.split("-", 1) for m in self.fs.list_names(f"{self._set_dir(set_name)}/_published")
+                   if not m.endswith(".tmp")]
+        return [(int(seq), version) for seq, version in markers]
 
     def current_version(self, set_name: str) -> str | None:
         """Version of the last published set, or None."""
-        markers = [m for m in self.fs.list_names(f"{self._set_dir(set_name)}/_published")
-                   if not m.endswith(".tmp")]
-        return markers[-1].split("-", 1)[1] if markers else None
+        published = self.published(set_name)
+        return published[-1][1] if published else None
 
     def publish_set(self, set_name: str, version: str, tables: dict[str, DataFrame]) -> None:
         """Write every table of the set, then make the set current in one step."""
+        published = self.published(set_name)
+        seq = published[-1][0] + 1 if published else 1
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.version_path(set_name, version, name))
-        self.mark_published(set_name, version)
-
-    def mark_published(self, set_name: str, version: str) -> None:
-        marker_dir = f"{self._set_dir(set_name)}/_published"
-        existing = [m for m in self.fs.list_names(marker_dir) if not m.endswith(".tmp")]
-        if existing and existing[-1].split("-", 1)[1] == version:
-            return
-        seq = int(existing[-1].split("-", 1)[0]) + 1 if existing else 1
-        self.fs.write_text_atomically(f"{marker_dir}/{seq:012d}-{version}", version)
+            df.write.mode("overwrite").parquet(self.slot_path(set_name, seq, name))
+        self.fs.write_text_atomically(f"{self._set_dir(set_name)}/_published/{seq:012d}-{version}", version)
 
     def read_current(self, set_name: str, table: str) -> DataFrame:
-        version = self.current_version(set_name)
-        if version is None:
-            raise FileNotFoundError(f"no published version of {set_name} under {self.root}")
-        return self.spark.read.parquet(self.version_path(set_name, version, table))
+        return self.read_published(set_name, table, -1)
+
+    def read_published(self, set_name: str, table: str, position: int) -> DataFrame:
+        """A table of the current set (position -1) or of the one before it (-2)."""
+        published = self.published(set_name)
+        if len(published) < -position:
+            raise FileNotFoundError(f"no such published version of {set_name} under {self.root}")
+        return self.spark.read.parquet(self.slot_path(set_name, published[position][0], table))
+
+    def empty_superseded(self, set_name: str, tables, keep: int = 1) -> None:
+        """Replace the tables of all but the last ``keep`` publications, and of a half-written one, by empty tables."""
+        published = self.published(set_name)
+        kept = {seq % self.SLOTS for seq, _ in published[-keep:]}
+        for slot in set(range(self.SLOTS)) - kept:
+            for table in tables:
+                path = self.slot_path(set_name, slot, table)
+                if self.fs.exists(path):
+                    empty = self.spark.createDataFrame([], self.read_current(set_name, table).schema)
+                    empty.write.mode("overwrite").parquet(path)

@@ -148,7 +148,7 @@ def test_refresh_registers_tables_in_namespace(spark):
     jobs.warehouse_refresh(spark, sf("sf0.001"), root, database="starmart_test")
     counts = dict(rows_of(jobs.warehouse_refresh(spark, sf("sf0.001"), root,
                                                  database="starmart_test")))
-    namespace = f"starmart_test_{Warehouse(spark, root).current_version(jobs.STAR_SET)}"
+    namespace = f"starmart_test_{jobs.STAR_SET}_1"
     assert spark.table(f"{namespace}.fact_ratings").count() == counts["fact_ratings"]
     assert spark.table(f"{namespace}.dim_dates").count() == counts["dim_dates"]
 
