@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import half_day
-from starmart.plans.star import dim_users, main_genre_keys
+from starmart.plans.star import (DIM_MOVIES_SQL, DIM_USERS_SQL, FACT_RATINGS_SQL, dim_users,
+                                 main_genre_keys)
 from starmart.sources.staging import Staging
 
 
@@ -125,24 +126,13 @@ def q_rating_histogram_by_occupation(spark: SparkSession, root: str) -> DataFram
 
 # ------------------------------------------------------------ reference SQL
 
-# The fact's rows (genre fan-out included) with the user labels, in DuckDB SQL.
-FACT_ROWS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM ratings),
-du AS (
-  SELECT u.id AS dim_userid, ag.name AS age_group, u.gender, u.zip_code, o.name AS occupation
-  FROM users u JOIN age_group ag ON u.age = ag.id JOIN occupations o ON u.occupation_id = o.id),
-dm AS (
-  SELECT movies.id AS dim_movieid, min(name) AS main_genre FROM movies
-  LEFT JOIN genres_movies ON movie_id = movies.id LEFT JOIN genres ON genres.id = genre_id GROUP BY 1),
-fk AS (
-  SELECT r.id AS fact_ratingid, r.rated_at, r.rating, r.user_id, r.movie_id,
-         dg.id AS dim_genreid, dm.main_genre, du.age_group, du.gender, du.zip_code,
-         du.occupation
-  FROM r
-  JOIN du ON du.dim_userid = r.user_id
-  JOIN dm ON dm.dim_movieid = r.movie_id
-  LEFT JOIN genres dg ON dg.name = dm.main_genre
-  WHERE r.rated_at IS NOT NULL)
+# The fact with the attributes of its user and its movie's main genre.
+FACT_ROWS_SQL = f"""
+WITH fk AS (
+  SELECT fact_ratingid, rating_datetime AS rated_at, rating, dim_userid AS user_id, dim_movieid AS movie_id,
+         dim_genreid, main_genre, age_group, gender, zip_code, occupation
+  FROM ({FACT_RATINGS_SQL}) NATURAL JOIN ({DIM_USERS_SQL})
+  NATURAL JOIN (SELECT dim_movieid, main_genre FROM ({DIM_MOVIES_SQL})))
 """
 
 RATINGS_BY_HALF_DAY_GENDER_SQL = FACT_ROWS_SQL + """

@@ -194,8 +194,12 @@ def read_delivered_folders(spark, path: str) -> DataFrame:
     """Records ``(folder, file_name, record_no, record)`` of the CSV files in the folders directly under ``path``."""
     parent = F.element_at(F.split("_file", "/"), -2)
     return (_file_records(spark, f"{path.rstrip('/')}/*/*.csv")
-            .select(F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B"))).alias("folder"),
-                    "file_name", "record_no", "record"))
+            .select(_decoded(parent).alias("folder"), "file_name", "record_no", "record"))
+
+
+def _decoded(name) -> Column:
+    """A name from a file's URI, in which blanks and other characters are written as ``%..``."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _file_records(spark, path: str) -> DataFrame:
@@ -209,12 +213,16 @@ def _file_records(spark, path: str) -> DataFrame:
     split by a window over its lines, and across splits from one small row
     per split - so no task holds more than one split.  Only the lines of
     one record are gathered to rebuild it.  Lines outside quotes that are
-    empty are not records.
+    empty are not records.  A folder named ``*.csv`` counts as one file, its
+    parts following each other by path.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
+    # Only line feeds end a line, so that carriage returns inside fields survive.
+    path_of = F.col("_metadata.file_path")
+    file = F.regexp_replace(path_of, r"(?<=\.csv)/.*", "")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        file.alias("_file"),
+        _decoded(F.element_at(F.split(file, "/"), -1)).alias("file_name"),
+        F.struct(path_of.alias("path"), F.col("_metadata.file_block_start").alias("start")).alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("_line"))
     quotes = F.length("_line") - F.length(F.replace(F.col("_line"), F.lit('"'), F.lit("")))
@@ -234,7 +242,7 @@ def _file_records(spark, path: str) -> DataFrame:
                          ["_file", "_split"])
               .withColumn("_inside", ((F.col("_odd_before_split") + F.coalesce(
                   F.sum("_odd").over(before_in_split), F.lit(0))) % 2) == 1)
-              .where(F.col("_inside") | (F.col("_line") != ""))
+              .where(F.col("_inside") | ~F.col("_line").isin("", "\r"))
               .withColumn("_start", (~F.col("_inside")).cast("int")))
     numbered = (parity.join(split_offsets(parity, "_start", "_starts_before_split"),
                             ["_file", "_split"])
@@ -244,4 +252,5 @@ def _file_records(spark, path: str) -> DataFrame:
                             .cast("long")))
     pieces = F.array_sort(F.collect_list(F.struct("_split", "_pos", "_line")))
     return (numbered.groupBy("_file", "file_name", "record_no")
-            .agg(F.array_join(F.transform(pieces, lambda p: p["_line"]), "\n").alias("record")))
+            .agg(F.regexp_replace(F.array_join(F.transform(pieces, lambda p: p["_line"]), "\n"), r"\r\z", "")
+                 .alias("record")))
