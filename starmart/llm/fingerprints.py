@@ -10,14 +10,14 @@ that, the comparison is retried with its digests dealt over four tables.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.matches import let
-from starmart.llm.text import read_documents, stored
-from starmart.operators.keys import assign_dense_keys
+from starmart.llm.text import read_documents
 
 PASSAGE_END = r"\n+|(?<=[.!?।؟۔]) +|(?<=[。！？｡]) *"
 LONG_PASSAGE = 512
@@ -29,6 +29,8 @@ _LENGTH_BITS = 16
 _ROUNDS = 10
 _RETRY_BITS = 2
 _MOST_RETRIES = 8
+_SLICE_CHARS = 1 << 26
+_LEAST_SLICES = 256  # so that small tables keep many tasks busy too
 
 
 def _pieces(symbols: Column) -> Column:
@@ -70,9 +72,9 @@ def _length(digest: Column) -> Column:
     return digest.bitwiseAND(F.lit((1 << _LENGTH_BITS) - 1))
 
 
-def _as_cells(digests: Column) -> Column:
-    """Each digest as a cell that holds it alone."""
-    return F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("digests"),
+def _as_cells(digests: Column, n: int = 1) -> Column:
+    """Each digest as a cell that holds it alone, added (n = 1) or taken away (n = -1)."""
+    return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("digests"),
                                                    F.xxhash64(d).alias("checks")))
 
 
@@ -155,8 +157,9 @@ def likeness(a: Column, b: Column) -> Column:
 
     def attempt(state: Column, retry: Column) -> Column:
         tried = F.transform(F.flatten(F.transform(state["open"], lambda p: dealt(p, retry))), lambda p: F.struct(
-            p["a"].alias("a"), p["b"].alias("b"), differing_length(
-                _subtract(table(_as_cells(p["a"])), table(_as_cells(p["b"])))).alias("length")))
+            p["a"].alias("a"), p["b"].alias("b"),
+            # One table with b taken away is the difference of two tables, at half the work.
+            differing_length(table(F.concat(_as_cells(p["a"]), _as_cells(p["b"], -1)))).alias("length")))
         return let(tried, lambda pairs: F.struct(
             (state["length"] + F.aggregate(pairs, zero, lambda t, p: t + F.coalesce(p["length"], zero)))
             .alias("length"), F.filter(pairs, lambda p: p["length"].isNull()).alias("open")))
@@ -179,25 +182,52 @@ def fingerprint(sketched: Column) -> Column:
         ":", F.hex(c["n"]), F.hex(c["digests"]))), " ")
 
 
+def _slice_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are not above the value, looking at few of them per row."""
+    width = math.isqrt(len(bounds)) + 1
+
+    def passed(some: Column) -> Column:
+        return F.size(F.filter(some, lambda b: b <= value))
+
+    held = F.lit(bounds).cast("array<long>")
+    return let(F.greatest(passed(F.lit(bounds[::width]).cast("array<long>")) - 1, F.lit(0)) * width,
+               lambda start: start + passed(F.slice(held, start + 1, F.lit(width))))
+
+
 def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text, head, next_digests): each document with the start of the one that follows by id.
+    """(id, text, digests, next_text, next_digests): each document with the one that follows by id.
+
+    The last document is followed by the first.  Rows that share an id follow each other, in an order that their
+    texts set.  A row without an id is followed by an empty text.
 
-    ``head`` is a quarter of the document's own length, or all of a shorter
-    text.  The last document is followed by the first.  A row without an id
-    is followed by nothing.
+    Whole texts are shuffled once: ids are cut into slices of bounded size, each slice is sorted, and the first row
+    of a slice is repeated at the end of the slice before.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    lengths = texts.where("id is not null").groupBy("id").agg(F.max(F.length("text")).alias("n_chars"))
-    ranked = stored(assign_dense_keys(lengths, "id", "place"), "document-order")
-    following = ranked.select(F.col("id").alias("next"), "place")
-    links = ranked.select(F.col("id").alias("of"), F.floor(F.col("n_chars") / 4).cast("int").alias("quarter"),
-                          (F.col("place") % ranked.count() + 1).alias("place")).join(following, "place")
-    heads = (texts.join(links, F.col("id") == F.col("next"))
-             .select("of", F.substring("text", F.lit(1), F.col("quarter")).alias("head"),
-                     passage_digests(F.col("text")).alias("next_digests")).dropDuplicates(["of"]))
-    return texts.join(heads, F.col("id") == F.col("of"), "left").select(
-        "id", "text", F.coalesce("head", F.lit("")).alias("head"),
-        F.coalesce("next_digests", F.array().cast("array<long>")).alias("next_digests"))
+    size = texts.agg(F.sum(F.length("text")).alias("chars")).first().chars or 0
+    slices = max(_LEAST_SLICES, math.ceil(size / _SLICE_CHARS))
+    bounds = texts.agg(F.percentile_approx("id", [i / slices for i in range(1, slices)], 10 * slices)).first()[0] or []
+    # Rows without an id have slices of their own, below all others.
+    apart = -1 - F.pmod(F.xxhash64("text"), F.lit(slices))
+    dealt = texts.select("id", "text", F.xxhash64("text").alias("tie"), F.lit(False).alias("again"), F.when(
+        F.col("id").isNull(), apart).otherwise(_slice_of(F.col("id"), sorted(set(bounds)))).alias("slice"))
+    # One row per slice.
+    firsts = (dealt.where("id is not null").groupBy("slice").agg(F.min(F.struct("id", "tie")).alias("first"))
+              .orderBy("slice").collect())
+    ends = docs.sparkSession.createDataFrame([(f.first.id, f.first.tie, firsts[i - 1].slice) for i, f in enumerate(
+        firsts)], "id long, tie long, before int")
+    repeated = (dealt.join(F.broadcast(ends), ["id", "tie"])
+                .select("id", "text", "tie", F.lit(True).alias("again"), F.col("before").cast("long").alias("slice")))
+    rows = dealt.withColumn("slice", F.col("slice").cast("long")).unionByName(repeated)
+    in_order = Window.partitionBy("slice").orderBy("again", "id", "tie")
+
+    def following(column: str) -> Column:
+        return F.when(F.col("id").isNotNull(), F.lead(column).over(in_order))
+
+    return (rows.withColumn("digests", passage_digests(F.col("text")))
+            .withColumns({"next_text": following("text"), "next_digests": following("digests")}).where("not again")
+            .select("id", "text", "digests", F.coalesce("next_text", F.lit("")).alias("next_text"),
+                    F.coalesce("next_digests", F.array().cast("array<long>")).alias("next_digests")))
 
 
 def q_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,10 +237,11 @@ def q_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
     document.
     """
     n = F.length("text")
-    edited = F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 4)).cast("int")), "head")
+    quarter = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
     rows = with_next_document(read_documents(spark, folder)).withColumn("edited", edited)
     rows = rows.select("id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                       passage_digests(F.col("text")).alias("own"), passage_digests(F.col("edited")).alias("edited"),
+                       F.col("digests").alias("own"), passage_digests(F.col("edited")).alias("edited"),
                        "next_digests")
     rows = rows.select("id", "n_chars", "edited_sha256", sketch(F.col("own")).alias("own"),
                        sketch(F.col("edited")).alias("edited"), sketch(F.col("next_digests")).alias("following"))
