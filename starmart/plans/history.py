@@ -132,14 +132,47 @@ def scd0_movies_append(st: Staging, records: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- merges
 
+RATING_COLUMNS = ["id", "user_id", "movie_id", "rating", "rated_at"]
+
+#: Stored ratings lie in partitions of so many consecutive ids.
+IDS_PER_BLOCK = 10_000_000
+
+
+def uploaded_ratings(records: DataFrame) -> DataFrame:
+    """One row per uploaded rating id: the latest file's, and in it the latest record's."""
+    return latest_per_key(csv_load_tolerant(records, "ratings"), ["id"], [F.col("file_name"), F.col("record_no")],
+                          RATING_COLUMNS[1:]).select(*RATING_COLUMNS)
+
+
+def _merged(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    return current.join(incoming.select("id"), "id", "left_anti").select(*RATING_COLUMNS).unionByName(incoming)
+
+
 def ratings_upsert(st: Staging, records: DataFrame) -> DataFrame:
     """Staged ratings merged with uploaded ones by id: uploads replace, new ids are added."""
-    incoming = latest_per_key(csv_load_tolerant(records, "ratings"), ["id"],
-                              [F.col("file_name"), F.col("record_no")],
-                              ["user_id", "movie_id", "rating", "rated_at"])
-    cols = ["id", "user_id", "movie_id", "rating", "rated_at"]
-    kept = st.distinct_ratings.join(incoming.select("id"), "id", "left_anti").select(*cols)
-    return kept.unionByName(incoming.select(*cols))
+    return _merged(st.distinct_ratings, uploaded_ratings(records))
+
+
+def store_ratings(ratings: DataFrame, warehouse: Warehouse, ids_per_block: int = IDS_PER_BLOCK) -> None:
+    """Write ratings to the stored table, replacing the id blocks that they have rows in."""
+    block = F.floor(F.col("id") / ids_per_block).alias("block")
+    warehouse.write("ratings", ratings.select(*RATING_COLUMNS, block), partition_by=["block"])
+
+
+def upsert_stored_ratings(records: DataFrame, warehouse: Warehouse,
+                          ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
+    """Merge uploaded ratings into the stored table by id; returns the table.
+
+    Ids ascend in order of arrival, so an upload falls into few blocks of ids.  Only those are read and rewritten.
+    A repeated merge, also one after a stop, ends with the same rows.
+    """
+    warehouse.write("uploaded_ratings", uploaded_ratings(records))
+    incoming = warehouse.read("uploaded_ratings")
+    # One number per touched block.
+    touched = [r[0] for r in incoming.select(F.floor(F.col("id") / ids_per_block)).distinct().collect()]
+    stored = warehouse.read("ratings").where(F.col("block").isin(touched))
+    store_ratings(_merged(stored, incoming), warehouse, ids_per_block)
+    return warehouse.read("ratings").select(*RATING_COLUMNS)
 
 
 def latest_rating_per_user_movie(st: Staging) -> DataFrame:
@@ -237,9 +270,8 @@ def q_scd0_movies_append(spark: SparkSession, root: str) -> DataFrame:
 
 def q_ratings_upsert(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "ratings_upsert"))
-    merged = ratings_upsert(Staging.read(spark, root), read_table(spark, root, "landing_records"))
-    wh.publish_set("ratings", "merged", {"ratings": merged})
-    return wh.read_current("ratings", "ratings")
+    store_ratings(Staging.read(spark, root).distinct_ratings, wh)
+    return upsert_stored_ratings(read_table(spark, root, "landing_records"), wh)
 
 
 def q_ratings_with_user_version(spark: SparkSession, root: str) -> DataFrame:

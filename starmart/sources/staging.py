@@ -111,18 +111,15 @@ class Staging:
         Several parts of the star read the distinct ratings with different
         columns, so Spark cannot reuse one deduplication shuffle for all of
         them; storing the result once (in ``folder``, which the caller owns,
-        or else in the checkpoint folder) makes every later use a scan.
+        or else in the session's work folder) makes every later use a scan
+        of the columns it needs.
         """
+        from starmart.session import scratch_path
         distinct = self.distinct_ratings
         spark = distinct.sparkSession
-        if folder:
-            path = f"{folder.rstrip('/')}/ratings_distinct"
-            distinct.write.mode("overwrite").parquet(path)
-            stored = spark.read.schema(STAGING_SCHEMAS["ratings"]).parquet(path)
-        else:
-            from starmart.session import ensure_checkpoint_dir
-            ensure_checkpoint_dir(spark)
-            stored = distinct.checkpoint(eager=True)
+        path = f"{(folder or scratch_path(spark, 'star-build')).rstrip('/')}/ratings_distinct"
+        distinct.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(STAGING_SCHEMAS["ratings"]).parquet(path)
         return self.replace(ratings=stored, ratings_are_distinct=True)
 
     def table(self, name: str) -> DataFrame:

@@ -33,9 +33,12 @@ from starmart.plans.loads import file_summary
 from starmart.plans.star import MOVIE_RATING_STATS_SQL, dim_users
 from starmart.sources.landing import LOADABLE_TABLES, load_records, reject_report
 from starmart.sources.staging import EXTRA_SCHEMAS, STAGING_SCHEMAS, Staging, table_path
+from starmart.sources.warehouse import Warehouse
 
 RATING_COLUMNS = ["id", "user_id", "movie_id", "rating", "rated_at"]
 
+MOVIE_STATS = "movie_stats"
+
 
 def configure_state_store(spark: SparkSession) -> None:
     """Use the RocksDB state store (state on local disk, not the JVM heap) unless set."""
@@ -135,19 +138,31 @@ def movie_running_stats(spark: SparkSession, root: str, target: str,
                         checkpoint: str) -> DataFrame:
     """Per-movie count and half-up rounded mean, kept current as ratings stream in.
 
-    Copies of a rating may arrive much later than the rating, so the id
-    deduplication keeps its state for the life of the stream.
+    Every batch publishes the whole table of current statistics, one row per
+    movie, so readers need no history of changes.  Copies of a rating may
+    arrive much later than the rating, so the id deduplication keeps its
+    state for the life of the stream.
     """
     configure_state_store(spark)
+    warehouse = Warehouse(spark, target)
     s = stream_table(spark, root, "ratings").dropDuplicates(["id"])
     stats = s.groupBy("movie_id").agg(F.count(F.lit(1)).alias("num_ratings"),
                                       F.count("rating").alias("rated"),
                                       F.sum("rating").alias("rating_sum"))
-    _run(stats.writeStream.outputMode("update").foreachBatch(_changelog_writer(target)),
-         checkpoint)
-    final = latest_rows(spark.read.parquet(target), ["movie_id"])
-    return final.select("movie_id", "num_ratings", "rated",
-                        half_up_mean("rating_sum", "rated").alias("avg_rating"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Stored first: the batch must be computed only once.
+        warehouse.write("changed_movies", batch.select(
+            "movie_id", "num_ratings", "rated", half_up_mean("rating_sum", "rated").alias("avg_rating")))
+        current = changed = warehouse.read("changed_movies")
+        if warehouse.published(MOVIE_STATS):
+            before = warehouse.read_current(MOVIE_STATS, "current")
+            same = before["movie_id"].eqNullSafe(changed["movie_id"])
+            current = before.join(changed, same, "left_anti").unionByName(changed)
+        warehouse.publish_set(MOVIE_STATS, f"batch{batch_id}", {"current": current})
+
+    _run(stats.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return warehouse.read_current(MOVIE_STATS, "current")
 
 
 def rating_enrichment(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from starmart.plans import history, loads, star
 from starmart.sources.staging import STAGING_TABLES, Staging, read_table
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming import jobs as streaming
 from tests.conftest import rows_of, same_rows, sf
 from tests.test_landing import expected as parse_expected
@@ -152,3 +153,19 @@ def test_stored_genres_stay_as_they_are(spark):
     root = sf("sf0.001")
     before, after = rows_of(star.q_dim_genres(spark, root)), rows_of(history.q_scd0_dim_genres_append(spark, root))
     assert set(before) <= set(after) and len({r[0] for r in after}) == len(after)
+
+
+def test_upsert_rewrites_only_touched_blocks(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    schema = "id long, user_id long, movie_id long, rating int, rated_at timestamp_ntz"
+    history.store_ratings(spark.createDataFrame([(i, 1, 1, 3, None) for i in range(100)], schema), wh, 10)
+    # Made-up uploads: a correction of 34, a new id, and a bad record.
+    records = spark.createDataFrame([("ratings-01.csv", n, r) for n, r in enumerate(
+        ["id,..", "34,2,2,5,", "34,2,2,,", "105,7,7,1,2001-01-01 00:00:00", "55,x,1,1,"], 1)],
+        "file_name string, record_no long, record string")
+    files = {b: wh.fs.list_names(f"{wh.path('ratings')}/block={b}") for b in range(11)}
+    for _ in range(2):
+        rows = {r.id: tuple(r[1:4]) for r in history.upsert_stored_ratings(records, wh, 10).collect()}
+        assert rows == {**{i: (1, 1, 3) for i in range(100)}, 34: (2, 2, None), 105: (7, 7, 1)}
+    changed = [b for b in range(11) if wh.fs.list_names(f"{wh.path('ratings')}/block={b}") != files[b]]
+    assert changed == [3, 10]

@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections import defaultdict
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.plans import history, jobs
@@ -108,6 +110,20 @@ def test_warehouse_refresh_twice_and_publish(spark):
     assert reports["ratings_by_year"] == wh.read_current(jobs.REPORT_SET, "ratings_by_year").count()
 
 
+def test_repeated_publications_leave_a_fixed_number_of_sets(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    for n in range(1, 8):
+        wh.publish_set("numbers", f"v{n}", {"t": spark.range(n)})
+        assert wh.read_current("numbers", "t").count() == n
+        assert n == 1 or wh.read_published("numbers", "t", -2).count() == n - 1
+    assert len([f for f in wh.fs.list_names(f"{wh.root}/numbers") if f.startswith("slot=")]) == 3
+    # A table that already exists is not replaced where the caller wants to create it.
+    wh.write("created", spark.range(1), mode="error")
+    with pytest.raises(AnalysisException):
+        wh.write("created", spark.range(2), mode="error")
+    assert wh.read("created").count() == 1
+
+
 def test_fact_export_replaces_only_written_months(spark):
     target = _fresh("export")
     fact = spark.createDataFrame(
