@@ -14,12 +14,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from starmart.plans import (analytics, approx, audits, catalogue, cube, deliveries, erasure, exports, history, jobs,
-                            loads, models, reports, star)
+from starmart.plans import (analytics, approx, audits, campaigns, catalogue, cube, deliveries, erasure, exports,
+                            history, jobs, loads, models, release, reports, star)
 from starmart.streaming import jobs as streaming
 
 MODULES = [star, reports, cube, analytics, audits, loads, deliveries, history, jobs, catalogue, erasure, exports,
-           approx, models, streaming]
+           release, campaigns, approx, models, streaming]
 
 
 def available_queries() -> dict:

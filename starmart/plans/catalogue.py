@@ -1,4 +1,4 @@
-"""Movies entered more than once: find them by title and year, and move their rows under one id."""
+"""The catalogue: movies entered more than once come under one id, and a word index finds movies by their texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.analytics import tag_key
+from starmart.plans.star import lookup
 from starmart.session import scratch_path
 from starmart.sources.staging import Staging
 from starmart.sources.warehouse import Warehouse
@@ -60,5 +61,34 @@ def merge_duplicate_movies(st: Staging, warehouse: Warehouse) -> DataFrame:
             .select("movie_id", "kept_id", "movies", F.coalesce("ratings", F.lit(0)).alias("ratings"), "avg_rating"))
 
 
+def movie_search_index(st: Staging) -> DataFrame:
+    """Which movies hold a word in their title, their genres' names or their tags, and how many users tagged it.
+
+    A word is a run of letters, marks and numbers; case, Unicode form and everything between words don't matter.
+    Each distinct text is split once.
+    """
+    named = st.genres_movies.join(lookup(st.genres.select(F.col("id").alias("genre_id"), "name")), "genre_id")
+    none, yes, no = F.lit(None).cast("long").alias("user_id"), F.lit(True), F.lit(False)
+    texts = (st.movies.select(F.col("id").alias("movie_id"), F.col("title").alias("text"), yes.alias("in_title"),
+                              no.alias("in_genres"), none)
+             .unionByName(named.select("movie_id", F.col("name").alias("text"), no.alias("in_title"),
+                                       yes.alias("in_genres"), none))
+             .unionByName(st.tags.select("movie_id", F.col("tags").alias("text"), no.alias("in_title"),
+                                         no.alias("in_genres"), "user_id"))
+             .where("text is not null").distinct())
+    split = texts.select("text").distinct().select("text", F.explode(F.array_distinct(F.regexp_extract_all(
+        tag_key("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))).alias("word"))
+    held = texts.join(split, "text").drop("text").distinct()
+    known = st.movies.select(F.col("id").alias("movie_id"))
+    return (held.groupBy("word", "movie_id")
+            .agg(F.max("in_title").alias("in_title"), F.max("in_genres").alias("in_genres"),
+                 F.count("user_id").alias("taggers"))
+            .join(known, "movie_id", "left_semi").select("word", "movie_id", "in_title", "in_genres", "taggers"))
+
+
+def q_movie_search_index(spark: SparkSession, root: str) -> DataFrame:
+    return movie_search_index(Staging.read(spark, root))
+
+
 def q_duplicate_movies_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_duplicate_movies(Staging.read(spark, root), Warehouse(spark, scratch_path(spark, "merged-movies")))

@@ -61,6 +61,7 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 EXTRA_SCHEMAS: dict[str, T.StructType] = {
     "user_snapshots": _schema(("id", LONG), ("age", LONG), ("gender", STR), ("zip_code", STR),
                               ("occupation_id", LONG), ("snapshot_date", DATE)),
+    "club_ratings": STAGING_SCHEMAS["ratings"],
     "landing_records": _schema(("file_name", STR), ("record_no", LONG), ("record", STR)),
     "delivery_records": _schema(("folder", STR), ("file_name", STR), ("record_no", LONG), ("record", STR)),
 }
