@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.session import scratch_path
 from starmart.sources.landing import (LOADABLE_TABLES, load_records, per_table, reject_report,
                                       strict_rows)
-from starmart.sources.staging import read_table
+from starmart.sources.staging import STAGING_SCHEMAS, read_table
 from starmart.sources.warehouse import Warehouse
 
 
@@ -70,6 +71,22 @@ def csv_load_strict(records: DataFrame, file_name: str, table: str = "users") ->
     return strict_rows(records.where(F.col("file_name") == file_name), table)
 
 
+def load_files_strictly(records: DataFrame, warehouse: Warehouse, table: str = "users") -> dict[str, str]:
+    """Load each file of ``records`` into ``table`` by a run of its own; returns the error of each failed file.
+
+    A failed file leaves no rows and does not affect the others.  Loading a file again replaces its rows.
+    """
+    failed = {}
+    for name in sorted(r.file_name for r in records.select("file_name").distinct().collect()):
+        try:
+            rows = csv_load_strict(records, name, table)
+        except ValueError as error:
+            failed[name] = str(error)
+        else:
+            warehouse.write(table, rows, partition_by=["file_name"])
+    return failed
+
+
 # ------------------------------------------------------- (spark, root) queries
 
 def q_csv_load_tolerant(spark: SparkSession, root: str) -> DataFrame:
@@ -87,10 +104,17 @@ def q_stage_load_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def q_csv_load_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Strict load of the first users upload; a bad record fails the run."""
-    records = read_table(spark, root, "landing_records")
-    first = _files_of(records, "users").agg(F.min("file_name")).first()[0]
-    return csv_load_strict(records, first)
+    """The users of every uploaded or delivered file without a single bad record."""
+    delivered = read_table(spark, root, "delivery_records").where(F.col("file_name") == "users.csv")
+    records = _files_of(read_table(spark, root, "landing_records"), "users").unionByName(delivered.select(
+        F.concat_ws("/", "folder", "file_name").alias("file_name"), "record_no", "record"))
+    warehouse = Warehouse(spark, scratch_path(spark, "csv_load_strict"))
+    load_files_strictly(records, warehouse)
+    schema = T.StructType([*STAGING_SCHEMAS["users"].fields, T.StructField("file_name", T.StringType()),
+                           T.StructField("record_no", T.LongType())])
+    if not warehouse.exists("users"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(warehouse.path("users")).select(schema.names)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -158,7 +158,10 @@ def per_table(records: DataFrame, build) -> DataFrame:
 
 def load_records(records: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(good rows with file_name and record_no, rejects with record and reason)."""
-    typed = typed_rows(split_records(table_records(records, table)), table)
+    return _good_and_bad(typed_rows(split_records(table_records(records, table)), table), table)
+
+
+def _good_and_bad(typed: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     cols = [f.name for f in STAGING_SCHEMAS[table].fields]
     good = rows_where(typed, F.col("reason").isNull(), [*cols, "file_name", "record_no"])
     bad = rows_where(typed, F.col("reason").isNotNull(),
@@ -175,10 +178,12 @@ def reject_report(records: DataFrame) -> DataFrame:
 def strict_rows(records: DataFrame, table: str) -> DataFrame:
     """Rows of ``table`` if every data record is good; otherwise fails before it returns any.
 
-    All records are checked in full first, so a bad field also fails a caller
-    that would read only some rows or columns.
+    ``records`` are those of files of this table, whatever their names.  All
+    are checked in full first, so a bad field also fails a caller that would
+    read only some rows or columns.
     """
-    good, bad = load_records(records, table)
+    parsed = split_records(records).withColumn("table_name", F.lit(table))
+    good, bad = _good_and_bad(typed_rows(parsed, table), table)
     first = bad.orderBy("file_name", "record_no").first()
     if first is not None:
         raise ValueError(f"bad record in {first.file_name} at record {first.record_no}: {first.reason}")

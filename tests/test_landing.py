@@ -240,3 +240,20 @@ def test_upload_files_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, r) for i, r in enumerate(records)]
+
+
+def test_each_file_is_loaded_whole_or_not_at_all(spark, tmp_path):
+    from starmart.plans.loads import load_files_strictly
+    from starmart.sources.warehouse import Warehouse
+
+    # Made-up files: one with a bad record, one delivered in a folder, one with only its header.
+    files = {"users-01.csv": ["1,20,M,01234,3", "2,old,F,1,1"], "in/users.csv": ["3,20,,\"\",", "3,20,,\"\","],
+             "users-02.csv": []}
+    records = spark.createDataFrame([(f, n, r) for f, rows in files.items() for n, r in enumerate(["header", *rows], 1)],
+                                    "file_name string, record_no long, record string")
+    warehouse = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        failed = load_files_strictly(records, warehouse)
+        assert list(failed) == ["users-01.csv"] and "users-01.csv at record 3" in failed["users-01.csv"]
+        rows = warehouse.read("users").select("id", "gender", "zip_code", "file_name", "record_no").collect()
+        assert sorted(map(tuple, rows)) == [(3, None, "", "in/users.csv", 2), (3, None, "", "in/users.csv", 3)]
