@@ -15,11 +15,11 @@ import argparse
 import inspect
 
 from starmart.plans import (analytics, approx, audits, campaigns, catalogue, cube, deliveries, erasure, exports,
-                            history, jobs, loads, models, release, reports, star)
+                            history, jobs, loads, models, recommendations, release, reports, star)
 from starmart.streaming import jobs as streaming
 
 MODULES = [star, reports, cube, analytics, audits, loads, deliveries, history, jobs, catalogue, erasure, exports,
-           release, campaigns, approx, models, streaming]
+           release, campaigns, recommendations, approx, models, streaming]
 
 
 def available_queries() -> dict:
