@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.license_rules import license_rules
-from starmart.llm.matches import ascii_lower, places
+from starmart.llm.matches import ascii_lower, let, places, running
 from starmart.llm.text import read_documents
 
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"),
@@ -76,13 +76,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # By start, then longest, then priority: a match is contained if an earlier one reaches as far.
     found = F.array_sort(F.flatten(F.transform(tried, detect)))
 
-    def outermost(state: Column, d: Column) -> Column:
-        contained = -d["before_end"] <= state["reach"]
-        return F.struct(F.greatest(state["reach"], -d["before_end"]).alias("reach"),
-                        F.when(contained, state["kept"]).otherwise(F.concat(state["kept"], F.array(d))).alias("kept"))
+    def outermost(found: Column) -> Column:
+        reach = running(F.transform(found, lambda d: -d["before_end"]), F.greatest)
+        return let(reach, lambda reach: F.filter(found, lambda d, i: -d["before_end"] > F.coalesce(
+            F.get(reach, i - 1), F.lit(-1))))
 
-    kept = F.aggregate(found, F.struct(F.lit(-1).alias("reach"), F.array().cast(_DETECTIONS).alias("kept")),
-                       outermost)["kept"]
+    kept = let(found, outermost)
     return rows.select(F.col("id").alias(id_col), "n_words", "phrases", F.transform(
         F.coalesce(F.when(F.size("present") > 0, kept), F.array().cast(_DETECTIONS)),
         lambda d: F.struct(d["start"].alias("start"), (-d["before_end"]).alias("end"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.matches import LOWER, UPPER, let, places
+from starmart.llm.matches import LOWER, UPPER, let, places, running
 from starmart.llm.text import read_documents
 
 KINDS = ("assign", "access", "hex", "random")
@@ -29,6 +29,7 @@ HEX, BASE_36 = DIGITS + "abcdef", DIGITS + LOWER
 COMMON_LETTERS, COMMON_SHARE = "[acdehilnorstuACDEHILNORSTU]", 0.84  # of the letters in words
 FALSE_DISCOVERIES = 0.01
 LEAST_RANDOMNESS = 0.001
+_FAR = (1 << 31) - 1  # beyond the end of any text
 _NO_SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -106,6 +107,17 @@ def _spans(found: Column, kind: str) -> Column:
                                                  p["end"].alias("end")))
 
 
+def _without_known(spans: Column) -> Column:
+    """``spans``, by start, without the random ones that overlap a known form."""
+    random = KINDS.index("random")
+    reach = running(F.transform(spans, lambda s: F.when(s["kind"] == random, 0).otherwise(s["end"])), F.greatest)
+    # Seen from the end of the text, the nearest known form that starts later.
+    later = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(
+        s["kind"] == random, _FAR).otherwise(s["start"]))), F.least))
+    return let(F.struct(reach.alias("reach"), later.alias("later")), lambda known: F.filter(spans, lambda s, i: (
+        s["kind"] != random) | ((known["reach"][i] <= s["start"]) & (known["later"][i] >= s["end"]))))
+
+
 def _joined(spans: Column) -> Column:
     names = F.array(*[F.lit(k) for k in KINDS])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
@@ -140,10 +152,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     limit = F.array_max(F.transform(ordered, lambda p, i: F.when(
         p <= FALSE_DISCOVERIES * (i + 1) / F.size("tested"), p)))
     passed = let(F.coalesce(limit, F.lit(-1.0)), lambda most: F.filter("tested", lambda t: (
-        t["chance"]["ordinary"] <= most) & (t["chance"]["random"] >= LEAST_RANDOMNESS)
-        & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
-    return rows.select(F.col("id").alias(id_col), "base",
-                       F.array_sort(F.concat("base", F.coalesce(_spans(passed, "random"), none))).alias("secrets"))
+        t["chance"]["ordinary"] <= most) & (t["chance"]["random"] >= LEAST_RANDOMNESS)))
+    every = let(F.array_sort(F.concat("base", _spans(passed, "random"))), _without_known)
+    return rows.select(F.col("id").alias(id_col), "base", F.coalesce(every, F.col("base")).alias("secrets"))
 
 
 def q_secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,25 @@ def test_rules_contain_their_required_word():
         assert word in re.sub(r"licen\[cs\]e", "license", pattern), (word, pattern)
 
 
+def test_long_text_full_of_names(spark):
+    text = "Apache License, or MIT license; CC BY-NC\n" * 50_000
+    row = scan_licenses(documents(spark, [text])).first()
+    assert (row.n_words, [tuple(p) for p in row.phrases]) == plain_places(text)
+    assert [(d.start, d.end, d.label) for d in row.detections] == [
+        (8 * i + start, 8 * i + end, label) for i in range(50_000)
+        for start, end, label in ((0, 2, "apache"), (3, 5, "mit"), (5, 8, "cc-by-nc"))]
+
+
+def test_query_counts_and_places(spark):
+    docs = {r.doc_id: r.text for r in spark.read.parquet(sf("sf0.01") + "/documents.parquet").collect()}
+    for r in q_license_scan(spark, sf("sf0.01")).collect():
+        n_words, found = plain_places(docs[r.doc_id])
+        starts = [start for start, _ in found]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (
+            n_words, len(found), min(starts, default=None), max(starts, default=None),
+            ",".join(sorted({label for _, label in found})))
+
+
 def test_query_and_empty_table(spark):
     rows = {r.doc_id: r for r in q_license_scan(spark, sf("sf0.01")).collect()}
     assert len(rows) == 1000 and all(0 <= r.score <= 1 for r in rows.values())
