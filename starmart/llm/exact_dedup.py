@@ -11,7 +11,6 @@ in a third of all rows is a single entry of each run, never a hot group.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 
 from starmart.llm.text import map_texts, read_documents, stored, utf8_texts
 
-MAX_FAN_IN = 32
+FAN_IN = 4
 _NO_ID = {"largest": -(1 << 63), "smallest": (1 << 63) - 1}
 
 
@@ -73,6 +72,14 @@ def merge_runs(entries: DataFrame, keep: str) -> DataFrame:
             .sortWithinPartitions("node", "sha256", "n_bytes").mapInArrow(collapse, entries.schema))
 
 
+def merge_rounds(leaves: int) -> tuple[int, int]:
+    """(fan-in, rounds): how ``leaves`` nodes merge, at most :data:`FAN_IN` runs at a time, in two rounds or more."""
+    rounds = 2
+    while FAN_IN ** rounds < leaves:
+        rounds += 1
+    return next(fan_in for fan_in in range(2, FAN_IN + 1) if fan_in ** rounds >= leaves), rounds
+
+
 def distinct_texts(digests: DataFrame, keep: str = "largest", leaves: int | None = None) -> DataFrame:
     """(sha256, n_bytes, keep_id, group_size), one row per distinct text.
 
@@ -80,8 +87,7 @@ def distinct_texts(digests: DataFrame, keep: str = "largest", leaves: int | None
     defaults to the session's shuffle partitions.
     """
     wanted = leaves or int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rounds = max(1, math.ceil(math.log(max(wanted, 2)) / math.log(MAX_FAN_IN)), 2 if wanted > 8 else 1)
-    fan_in = max(2, math.ceil(round(wanted ** (1 / rounds), 6)))
+    fan_in, rounds = merge_rounds(wanted)
     nodes = fan_in ** rounds
     runs = merge_runs(digests.select(
         (F.spark_partition_id() % nodes).cast("long").alias("node"), "sha256", "n_bytes",

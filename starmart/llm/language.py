@@ -26,7 +26,8 @@ from starmart.llm.text import map_texts, read_documents, stored
 CELLS = 4096
 UNDETERMINED = "und"
 _CHUNK = 1 << 20
-_SIZES = 24  # lengths are told apart by powers of two, in letter grams
+_SIZES = 13  # texts are told apart by powers of two of their different letter grams
+_SLICES = 32
 _LEAST_LABELLED = 20  # fewer texts say too little about usual distances
 
 
@@ -78,8 +79,13 @@ def _clusters(vectors: np.ndarray, wanted: int, rounds: int = 10) -> np.ndarray:
     return centres[members >= 0.05 * len(vectors)]
 
 
+def _size(counts: np.ndarray) -> int:
+    """How much a text says about its language; repeating a phrase adds nothing."""
+    return int(np.log2(np.count_nonzero(counts)))
+
+
 def _usual_floors(counts: np.ndarray, idf: np.ndarray, clusters: int) -> np.ndarray:
-    """For each length, the similarity that texts of a language hardly ever fall below; 0 if unknown.
+    """For each size, the similarity that texts of a language hardly ever fall below; 0 if unknown.
 
     Each half of the texts is compared with centroids of the other half, whole
     and thinned out to every smaller length.
@@ -92,11 +98,11 @@ def _usual_floors(counts: np.ndarray, idf: np.ndarray, clusters: int) -> np.ndar
         centres = _clusters(_weighted(counts[half::2], idf), clusters)
         for text in counts[1 - half::2]:
             size, cells = text.sum(), np.flatnonzero(text)
-            for k in range(min(_SIZES, int(np.log2(size)) + 1)):
+            for k in range(int(np.log2(size)) + 1):
                 thinned = np.zeros(CELLS, np.float32)
                 thinned[cells] = draw.binomial(text[cells].astype(np.int64), 2.0 ** k / size)
-                if thinned.any():
-                    found[k].append((centres @ _weighted(thinned, idf)).max())
+                if thinned.any():  # sets the floor for texts that say at least as much
+                    found[int(np.ceil(np.log2(np.count_nonzero(thinned))))].append((centres @ _weighted(thinned, idf)).max())
     for k, similar in enumerate(found):
         if len(similar) >= _LEAST_LABELLED:
             floors[k] = min(np.median(similar) * 2 / 3, np.quantile(similar, 0.02))
@@ -125,24 +131,27 @@ class LanguageModel:
         similar = self.centroids @ _weighted(counts, self.idf)
         best = int(np.argmax(similar))
         score = float(np.clip(similar[best], 0, 1))
-        usual = 0.0 if self.floors is None else self.floors[best, min(_SIZES - 1, int(np.log2(counts.sum())))]
+        usual = 0.0 if self.floors is None else self.floors[best, _size(counts)]
         return self.languages[best], score, bool(score < max(self.floor, usual))
 
 
-def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", per_language: int = 500, clusters: int = 4,
+def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                  per_language: int = 500, clusters: int = 4,
                   floor: float = 0.1) -> LanguageModel:
     """A model of every language in ``lang_col``, from at most ``per_language`` texts of each.
 
-    The sample takes the texts whose ids have the smallest hashes, so it does
-    not depend on order or partitioning.  Rows without a language teach
-    nothing.
+    The sample takes the different texts with the smallest hashes, so it does
+    not depend on ids, order or partitioning, and copies count once.  Rows
+    without a language or text teach nothing.
     """
     labelled = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
-                               F.xxhash64(F.col(id_col)).alias("draw")).where("lang is not null")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    last = (labelled.select("lang", "draw").withColumn("rank", rank).where(F.col("rank") <= per_language)
-            .groupBy("lang").agg(F.max("draw").alias("last")).collect())
+                               F.xxhash64(text_col).alias("draw")).where("lang is not null and text is not null")
+    # Ranked in slices first, so that no task ranks a whole language.
+    draws = labelled.select("lang", "draw").distinct()
+    for group in (["lang", F.pmod("draw", F.lit(_SLICES))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        draws = draws.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+    last = draws.groupBy("lang").agg(F.max("draw").alias("last")).collect()
     if not last:
         return LanguageModel(floor=floor)
     drawn = F.create_map(*[F.lit(v) for r in last for v in (r.lang, r["last"])])
@@ -150,8 +159,9 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     def grams(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([letter_grams(t or "").tobytes() for t in texts.to_pylist()], pa.binary())]
 
-    sample = stored(map_texts(labelled.where(F.col("draw") <= drawn[F.col("lang")]), "text", [F.col("lang")],
-                              grams, [T.StructField("grams", T.BinaryType())]), "language-sample")
+    texts = labelled.where(F.col("draw") <= drawn[F.col("lang")]).dropDuplicates(["lang", "draw"])
+    sample = stored(map_texts(texts, "text", [F.col("lang")], grams, [T.StructField("grams", T.BinaryType())]),
+                    "language-sample")
 
     def counts_of(rows: pd.DataFrame) -> np.ndarray:
         counts = np.stack([np.frombuffer(g, np.float32) for g in rows.grams])

@@ -9,12 +9,12 @@ together for verification.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,13 +52,14 @@ def simhash(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(starts)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """(id, bits): each document's fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int,
+                 carried: Sequence[Column] = ()) -> DataFrame:
+    """(id, *carried, bits): each document's fingerprint as a signed 64-bit number."""
     def compute(texts: pa.Array) -> list[pa.Array]:
         values = np.array([simhash(t, width) for t in utf8_texts(texts)], dtype=np.uint64)
         return [pa.array(values.view(np.int64))]
 
-    return map_texts(docs, text_col, [F.col(id_col).cast("long").alias("id")], compute,
+    return map_texts(docs, text_col, [F.col(id_col).cast("long").alias("id"), *carried], compute,
                      [T.StructField("bits", T.LongType())])
 
 
@@ -149,8 +150,9 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS, group_rows: int = GRO
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: (id, fingerprint, component_id).
+                    width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                    carried: Sequence[Column] = ()) -> DataFrame:
+    """One row per document: (id, *carried, fingerprint, component_id).
 
     Documents whose fingerprints differ by at most ``max_bits`` are linked;
     the component is the smallest id reachable over links.  A null text is
@@ -158,14 +160,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the component of their fingerprint, which is null if no row of that
     fingerprint has an id.  Repeated rows repeat their result.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
+    prints = stored(fingerprints(docs, id_col, text_col, width, carried), "fingerprints")
     nodes = stored(prints.groupBy("bits").agg(F.min("id").alias("node")).where("node is not null"),
                    "distinct-fingerprints")
     labels = component_labels(near_links(nodes, max_bits))
     placed = nodes.join(labels, "node", "left").select(
         "bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(placed, "bits", "left").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.col("id").alias(id_col), *prints.columns[1:-1], F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         "component_id")
 
 

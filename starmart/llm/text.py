@@ -49,19 +49,20 @@ def map_texts(docs: DataFrame, text: str, carried: list[Column],
     return selected.mapInArrow(run, schema)
 
 
-def keep_documents(docs: DataFrame, id_col: str, kept_ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in the one column of ``kept_ids``, once per id.
+def keep_documents(docs: DataFrame, id_col: str, digest: Column, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id and text digest are in the two columns of ``kept``, once per pair.
 
-    Rows without an id can't be named by a decision and all stay.  Columns of
-    ``docs`` come back unchanged, whatever their names.
+    ``digest`` computes from a row what the second column holds, so rows
+    without an id, and different texts under one id, are told apart.  Columns
+    of ``docs`` come back unchanged, whatever their names.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-                       .alias("doc"))
-    ids = kept_ids.toDF("id").where("id is not null").distinct()
-    # The join has already brought the rows of an id together in order.
-    first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    named = (rows.join(ids, "id").withColumn("copy", first).where("copy = 1").select("doc.*"))
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    # Under plain equality a struct also matches where its id is null.
+    rows = docs.select(F.struct(F.col(id_col).cast("long").alias("id"), digest.alias("digest")).alias("key"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    # Ranked before the join, copies of a row already fall away ahead of the shuffle.
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    keys = kept.toDF("id", "digest").select(F.struct("id", "digest").alias("key")).distinct()
+    return rows.withColumn("copy", first).where("copy = 1").join(keys, "key", "left_semi").select("doc.*")
 
 
 def word_counts(docs: DataFrame, id_col: str, text_col: str, *carried: Column) -> DataFrame:

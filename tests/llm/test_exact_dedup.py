@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from starmart.llm.exact_dedup import distinct_texts, mark_duplicates, text_digests
+from starmart.llm.exact_dedup import distinct_texts, mark_duplicates, merge_rounds, text_digests
 from tests.llm.common import SCHEMA, documents
 
 
@@ -38,6 +38,11 @@ def test_any_number_of_nodes_gives_the_same_groups(spark):
     assert len(results[1]) == 17 and all(r == results[1] for r in results.values())
 
 
+def test_runs_merge_in_several_small_rounds(spark):
+    assert [merge_rounds(n) for n in (1, 4, 8, 16, 17, 200, 1024, 5000)] == [
+        (2, 2), (2, 2), (3, 2), (4, 2), (3, 3), (4, 4), (4, 5), (4, 7)]
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     rows = [(None, "a", None, None, None), (3, "A", None, None, None), (3, "a", None, None, None),
             (None, "b", None, None, None)]

@@ -37,6 +37,19 @@ def test_long_texts_of_an_untaught_language_are_rejected(spark):
         assert all(s[True] < 0.04 for s in share.values()), share
 
 
+def test_repeated_phrases_are_not_rejected_and_copies_teach_once(spark):
+    docs = spark.read.parquet(sf("sf0.01") + "/documents.parquet").where("length(text) > 200")
+    model = fit_languages(docs)
+    phrases = docs.withColumn("text", F.repeat(F.concat(F.substring("text", 1, 60), F.lit(" ")), F.lit(50)))
+    assert identify_languages(phrases, model).agg(F.avg(F.col("rejected").cast("int"))).first()[0] < 0.04
+
+    copies = docs.where("lang = 'en'").limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    for _ in range(8):
+        copies = copies.unionAll(copies)
+    again = fit_languages(docs.unionAll(copies))
+    assert again.languages == model.languages and (again.centroids == model.centroids).all()
+
+
 def test_odd_texts_and_rejection(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, lang, rng.randint(1, 60)), lang, None, None)

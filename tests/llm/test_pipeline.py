@@ -30,3 +30,14 @@ def test_stages_take_effect(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_no_text_and_keep_no_copy(spark):
+    rng = random.Random(9)
+    a, b, c, d = (words(rng, 150) for _ in range(4))
+    rows = [(None, a), (None, a), (None, a.upper()), (1, b), (1, c), (1, b), (2, d), (None, d), (3, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], SCHEMA)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        docs = stage(spark, docs, "")
+        kept = sorted(((r.doc_id, (r.text or "").lower()) for r in docs.collect()), key=str)
+        assert kept == sorted([(None, a), (1, b), (1, c), (2, d), (3, "")], key=str)
