@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.exact_dedup import mark_duplicates
 from starmart.llm.language import documents_in_known_languages, fit_languages
+from starmart.llm.matches import ascii_lower
 from starmart.llm.mixing import mixed_documents
 from starmart.llm.packing import pack
 from starmart.llm.simhash import near_duplicates
@@ -20,13 +21,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return keep_documents(docs, "doc_id", mark_duplicates(docs).where("kept").select("doc_id"))
+    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
+    return keep_documents(docs, "doc_id", digest, mark_duplicates(docs).where("kept").select("doc_id", "text_sha256"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return keep_documents(docs, "doc_id", near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-                          .select("doc_id"))
+    digest = F.xxhash64("text")
+    # Rows are numbered, so that different texts under one id stay apart and those without an id are grouped too.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    kept = (near_duplicates(numbered, "row", carried=[F.col("doc_id"), digest.alias("digest")]).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")))
+    return keep_documents(docs, "doc_id", digest, kept.select("first.doc_id", "first.digest"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
