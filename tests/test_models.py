@@ -187,3 +187,10 @@ def test_heavy_hitters_with_many_copies(spark):
     assert {m for m, c in per_movie.items() if c >= 0.01 * n} <= set(got)
     assert not {m for m, c in per_movie.items() if c < 0.009 * n} & set(got)
     assert all(abs(got[m] - per_movie[m]) <= 0.001 * n for m in got)
+
+
+def test_later_ratings_are_read_once_for_their_predictions(spark):
+    """What the model has seen is known from its offsets, without further passes over the ratings."""
+    for query in (models.rating_prediction_model,):
+        plan = query(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1
