@@ -191,6 +191,6 @@ def test_heavy_hitters_with_many_copies(spark):
 
 def test_later_ratings_are_read_once_for_their_predictions(spark):
     """What the model has seen is known from its offsets, without further passes over the ratings."""
-    for query in (models.rating_prediction_model,):
+    for query in (models.rating_prediction_model, models.recommend_flag_classifier):
         plan = query(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == 1
