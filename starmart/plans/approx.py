@@ -1,7 +1,8 @@
 """Approximate answers and samples, cheaper than their exact counterparts.
 
-* Distinct raters per movie use HyperLogLog++ sketches merged map-side;
-  re-delivered rows cannot change a distinct count, so no dedup shuffle.
+* Distinct raters per movie use HyperLogLog sketches merged map-side, which
+  take memory only for the raters a movie has; re-delivered rows cannot change
+  a distinct count, so no dedup shuffle.
 * Heavy hitters count distinct ratings per movie in one map-side combined
   aggregate: copies may be any share of the rows, so raw counts are unsafe.
 * Quantiles of ratings per user use Spark's bounded-memory quantile sketch
@@ -13,6 +14,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,9 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 def approx_distinct_raters_per_movie(st: Staging, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per movie_id (relative standard deviation ``rsd``)."""
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
     return st.ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("raters_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)).cast("long").alias("raters_estimate"))
 
 
 def approx_ratings_per_user_quantiles(st: Staging, accuracy: int = 10_000) -> DataFrame:

@@ -75,3 +75,10 @@ def test_no_cross_join_anywhere(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, f"{name}: {bad}"
+
+
+def test_distinct_raters_take_memory_for_the_raters_there_are(spark):
+    """A sketch of few raters is small, however exact the estimate of many is."""
+    from starmart.plans.approx import approx_distinct_raters_per_movie
+    plan = approx_distinct_raters_per_movie(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan()
+    assert "approx_count_distinct" not in plan.toString() and "hll_sketch_agg" in plan.toString()
