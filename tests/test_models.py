@@ -194,3 +194,9 @@ def test_later_ratings_are_read_once_for_their_predictions(spark):
     for query in (models.rating_prediction_model, models.recommend_flag_classifier):
         plan = query(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == 1
+
+
+def test_rated_movies_are_found_without_removing_copies_first(spark):
+    """Copies of a rating name the same user and movie, so only these two columns are read and shuffled."""
+    plan = models.top_n_recommendations(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan()
+    assert "FileScan parquet [user_id" in plan.toString()
