@@ -82,3 +82,10 @@ def test_distinct_raters_take_memory_for_the_raters_there_are(spark):
     from starmart.plans.approx import approx_distinct_raters_per_movie
     plan = approx_distinct_raters_per_movie(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan()
     assert "approx_count_distinct" not in plan.toString() and "hll_sketch_agg" in plan.toString()
+
+
+def test_user_activity_repeats_no_rating(spark):
+    """Counting distinct days and movies together would multiply the rows."""
+    from starmart.plans.analytics import user_activity_summary
+    plan = user_activity_summary(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
