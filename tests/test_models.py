@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starmart.operators.pairs import verified_overlaps
 from starmart.plans import analytics, approx, models
 from starmart.sources.staging import Staging
 from tests.conftest import sf
@@ -200,3 +201,16 @@ def test_rated_movies_are_found_without_removing_copies_first(spark):
     """Copies of a rating name the same user and movie, so only these two columns are read and shuffled."""
     plan = models.top_n_recommendations(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan()
     assert "FileScan parquet [user_id" in plan.toString()
+
+
+def test_tag_pairs_are_counted_by_number(spark, monkeypatch):
+    """Every movie repeats its tags in all their pairs, so the pairs must not carry texts."""
+    kinds = []
+
+    def overlaps(members, item, *args, **kwargs):
+        kinds.append(dict(members.dtypes)[item])
+        return verified_overlaps(members, item, *args, **kwargs)
+
+    monkeypatch.setattr(models, "verified_overlaps", overlaps)
+    found = models.tag_cooccurrence(Staging.read(spark, sf("sf0.001")), 1)
+    assert kinds == ["bigint"] and all(r.tag_a < r.tag_b for r in found.collect())
