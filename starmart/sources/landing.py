@@ -19,6 +19,9 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,6 +210,35 @@ def _decoded(name) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def _count_in_splits(batches):
+    """Add to each line what precedes it in its file split; a task reads the lines of a split one after another.
+
+    ``_parity``: 1 if an odd number of earlier lines have an odd number of quotes.  ``_even`` and ``_odd``: lines up
+    to this one, blank ones left out, whose parity is 0 and 1.  Only counts are carried from batch to batch.
+    """
+    split, parity, counts = None, 0, [0, 0]
+    for batch in batches:
+        paths, starts = batch.column("_path"), batch.column("_start")
+        unbalanced = batch.column("_unbalanced").to_numpy(zero_copy_only=False).astype("int64")
+        filled = ~batch.column("_blank").to_numpy(zero_copy_only=False)
+        n = batch.num_rows
+        if not n:
+            continue
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        bounds = [0, *(np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1), n]
+        found = np.zeros((3, n), dtype="int64")
+        for a, b in zip(bounds, bounds[1:]):
+            if (here := (paths[a].as_py(), starts[a].as_py())) != split:
+                split, parity, counts = here, 0, [0, 0]
+            ends = (parity + np.cumsum(unbalanced[a:b])) % 2
+            found[0, a:b] = np.concatenate(([parity], ends[:-1]))
+            for p in (0, 1):
+                found[1 + p, a:b] = counts[p] + np.cumsum(filled[a:b] & (found[0, a:b] == p))
+            parity, counts = int(ends[-1]), found[1:, b - 1].tolist()
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)],
+                                         names=[*batch.schema.names, "_parity", "_even", "_odd"])
+
+
 def _file_records(spark, path: str) -> DataFrame:
     """Records ``(_file, file_name, record_no, record)`` of CSV files; ``_file`` is the whole path.
 
@@ -215,47 +247,43 @@ def _file_records(spark, path: str) -> DataFrame:
     line starts a record when the quotes before it in its file are balanced.
     That running quote parity, and the running count of record starts that
     numbers the records, are both computed in two levels - within each file
-    split by a window over its lines, and across splits from one small row
-    per split - so no task holds more than one split.  Only the lines of
-    one record are gathered to rebuild it.  Lines outside quotes that are
-    empty are not records.  A folder named ``*.csv`` counts as one file, its
-    parts following each other by path.
+    split as its lines are read, and across splits from one small row per
+    split.  So a record on one line stays in the task that read it, and only
+    the lines of longer records are gathered to rebuild them.  Lines outside
+    quotes that are empty are not records.  A folder named ``*.csv`` counts
+    as one file, its parts following each other by path.
     """
     # Only line feeds end a line, so that carriage returns inside fields survive.
-    path_of = F.col("_metadata.file_path")
-    file = F.regexp_replace(path_of, r"(?<=\.csv)/.*", "")
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        file.alias("_file"),
-        _decoded(F.element_at(F.split(file, "/"), -1)).alias("file_name"),
-        F.struct(path_of.alias("path"), F.col("_metadata.file_block_start").alias("start")).alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("_line"))
-    quotes = F.length("_line") - F.length(F.replace(F.col("_line"), F.lit('"'), F.lit("")))
-    lines = lines.withColumn("_odd", (quotes % 2).cast("int"))
-
-    in_split = Window.partitionBy("_file", "_split").orderBy("_pos")
-    before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_splits = Window.partitionBy("_file").orderBy("_split").rowsBetween(
-        Window.unboundedPreceding, -1)
-
-    def split_offsets(df: DataFrame, column: str, name: str) -> DataFrame:
-        per_split = df.groupBy("_file", "_split").agg(F.sum(column).alias("_s"))
-        return per_split.select("_file", "_split", F.coalesce(
-            F.sum("_s").over(earlier_splits), F.lit(0)).alias(name))
-
-    parity = (lines.join(split_offsets(lines, "_odd", "_odd_before_split"),
-                         ["_file", "_split"])
-              .withColumn("_inside", ((F.col("_odd_before_split") + F.coalesce(
-                  F.sum("_odd").over(before_in_split), F.lit(0))) % 2) == 1)
-              .where(F.col("_inside") | ~F.col("_line").isin("", "\r"))
-              .withColumn("_start", (~F.col("_inside")).cast("int")))
-    numbered = (parity.join(split_offsets(parity, "_start", "_starts_before_split"),
-                            ["_file", "_split"])
-                .withColumn("record_no", (F.col("_starts_before_split")
-                                          + F.sum("_start").over(
-                                              in_split.rowsBetween(Window.unboundedPreceding, 0)))
-                            .cast("long")))
-    pieces = F.array_sort(F.collect_list(F.struct("_split", "_pos", "_line")))
-    return (numbered.groupBy("_file", "file_name", "record_no")
-            .agg(F.regexp_replace(F.array_join(F.transform(pieces, lambda p: p["_line"]), "\n"), r"\r\z", "")
-                 .alias("record")))
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"), (quotes % 2 == 1).alias("_unbalanced"),
+        line.isin("", "\r").alias("_blank"), line.alias("_line"))
+
+    def counted(df: DataFrame) -> DataFrame:
+        return df.mapInArrow(_count_in_splits, T.StructType(
+            [*df.schema.fields, *(T.StructField(c, T.LongType()) for c in ("_parity", "_even", "_odd"))]))
+
+    file = F.regexp_replace("_path", r"(?<=\.csv)/.*", "")
+    earlier = Window.partitionBy("_file").orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (counted(lines.drop("_pos", "_line")).groupBy("_path", "_start")
+              .agg(F.count_if("_unbalanced").alias("_quotes"), F.max("_even").alias("_evens"), F.max("_odd").alias("_odds"))
+              .withColumn("_file", file)
+              .withColumn("_open", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2)
+              .withColumn("_before", F.coalesce(F.sum(F.when(F.col("_open") == 0, F.col("_evens"))
+                                                      .otherwise(F.col("_odds"))).over(earlier), F.lit(0)))
+              .select("_path", "_start", "_file", _decoded(F.element_at(F.split("_file", "/"), -1)).alias("file_name"),
+                      "_open", "_before"))
+    numbered = (counted(lines).join(F.broadcast(splits), ["_path", "_start"])
+                .withColumn("_inside", F.col("_open") != F.col("_parity"))
+                .where(F.col("_inside") | ~F.col("_blank"))
+                .withColumn("record_no", F.col("_before") + F.when(F.col("_open") == 0, F.col("_even"))
+                            .otherwise(F.col("_odd"))))
+    key = ["_file", "file_name", "record_no"]
+    on_one_line = ~F.col("_inside") & ~F.col("_unbalanced")
+    pieces = F.array_sort(F.collect_list(F.struct("_path", "_start", "_pos", "_line")))
+    longer = numbered.where(~on_one_line).groupBy(*key).agg(
+        F.array_join(F.transform(pieces, lambda p: p["_line"]), "\n").alias("_text"))
+    return (numbered.where(on_one_line).select(*key, F.col("_line").alias("_text")).unionByName(longer)
+            .select(*key, F.regexp_replace("_text", r"\r\z", "").alias("record")))

@@ -242,6 +242,19 @@ def test_upload_files_across_many_splits(spark, tmp_path):
     assert got == [(i + 1, r) for i, r in enumerate(records)]
 
 
+def test_records_on_one_line_are_not_shuffled(spark, tmp_path):
+    """Of uploaded text, only records with line breaks leave the task that read them."""
+    from starmart.sources.landing import read_upload_files
+    (tmp_path / "movies-78.csv").write_text('"id","title","release_year"\n1,"A\n\nB",1999\n\n2,C,2000\r\n')  # made up
+    records = read_upload_files(spark, str(tmp_path))
+    assert sorted(map(tuple, records.select("record_no", "record").collect())) == [
+        (1, '"id","title","release_year"'), (2, '1,"A\n\nB",1999'), (3, "2,C,2000")]
+    plan = records._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput[^:]*: (.*)", plan)
+    assert moved and not any("_line" in columns for columns in moved)
+
+
 def test_each_file_is_loaded_whole_or_not_at_all(spark, tmp_path):
     from starmart.plans.loads import load_files_strictly
     from starmart.sources.warehouse import Warehouse
