@@ -215,3 +215,19 @@ def test_streaming_sessions_over_many_late_batches(spark, tmp_path):
     st = Staging.read(spark, sf("sf0.001")).replace(ratings=merged)
     want = rows_of(user_sessions(st))
     assert same_rows(got, want)
+
+
+def test_few_users_and_movies_are_sent_to_the_ratings(spark, monkeypatch):
+    """Ratings are shuffled by user or movie only if there are too many of those; the fact is the same."""
+    from starmart.plans import star
+    st = Staging.read(spark, sf("sf0.001"))
+
+    def fact():
+        df = star.build_star(st).fact_ratings
+        return df._jdf.queryExecution().executedPlan().toString(), rows_of(df)
+
+    plan, rows = fact()
+    assert "BroadcastHashJoin [user_id" in plan and "BroadcastHashJoin [movie_id" in plan
+    monkeypatch.setattr(star, "BROADCAST_ROWS", 1)
+    shuffled_plan, shuffled = fact()
+    assert "BroadcastHashJoin [user_id" not in shuffled_plan and rows and same_rows(rows, shuffled)
