@@ -20,7 +20,7 @@ from starmart.plans.reports import (AVG_RATING_BY_YEAR_SQL, FACT_ROWS_SQL,
                                     RATINGS_BY_AGE_OCCUPATION_SQL,
                                     RATINGS_BY_HALF_DAY_GENDER_SQL, RATINGS_BY_YEAR_SQL)
 from starmart.plans.star import (DIM_DATES_SQL, DIM_GENRES_SQL, DIM_MOVIES_SQL, DIM_TAGS_SQL,
-                                 DIM_TIME_SQL, DIM_USERS_SQL, FACT_RATINGS_SQL, Star, build_star,
+                                 DIM_TIME_SQL, DIM_USERS_SQL, FACT_RATINGS_SQL, Star, broadcast_if_few, build_star,
                                  dim_dates, dim_genres, dim_tags, dim_users, kept_ratings)
 from starmart.session import scratch_path, work_dir
 from starmart.sources.staging import STAGING_TABLES, Staging, table_path
@@ -181,7 +181,8 @@ def star_integrity_check(st: Staging, star: Star) -> DataFrame:
     r = st.distinct_ratings
     users = star.dim_users.select(F.col("dim_userid").alias("user_id"), F.lit(1).alias("_u"))
     movies = st.movies.select(F.col("id").alias("movie_id"), F.lit(1).alias("_m")).distinct()
-    fates = (r.join(users, "user_id", "left").join(movies, "movie_id", "left")
+    fates = (r.join(broadcast_if_few(users, star.dim_users), "user_id", "left")
+             .join(broadcast_if_few(movies, st.movies), "movie_id", "left")
              .agg(F.count(F.lit(1)).alias("staged_ratings"),
                   F.count(F.when(F.col("rated_at").isNull(), 1)).alias("dropped_no_time"),
                   F.count(F.when(F.col("rated_at").isNotNull() & F.col("_u").isNull(), 1))
@@ -196,7 +197,8 @@ def star_integrity_check(st: Staging, star: Star) -> DataFrame:
     broken = F.lit(False)
     for key, dim, optional in keys:
         flag = f"_has_{key}"
-        checked = checked.join(dim.select(key, F.lit(True).alias(flag)).distinct(), key, "left")
+        known = dim.select(key, F.lit(True).alias(flag)).distinct()
+        checked = checked.join(broadcast_if_few(known, dim), key, "left")
         missing = F.col(flag).isNull()
         if optional:
             missing = F.col(key).isNotNull() & missing

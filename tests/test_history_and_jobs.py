@@ -231,3 +231,11 @@ def test_few_users_and_movies_are_sent_to_the_ratings(spark, monkeypatch):
     monkeypatch.setattr(star, "BROADCAST_ROWS", 1)
     shuffled_plan, shuffled = fact()
     assert "BroadcastHashJoin [user_id" not in shuffled_plan and rows and same_rows(rows, shuffled)
+
+
+def test_integrity_check_sends_few_members_to_the_fact(spark):
+    from starmart.plans.star import build_star
+    st = Staging.read(spark, sf("sf0.001"))
+    plan = jobs.star_integrity_check(st, build_star(st))._jdf.queryExecution().executedPlan().toString()
+    for key in ("dim_dateid", "dim_timeid", "dim_userid", "dim_movieid", "dim_genreid", "dim_tagid"):
+        assert f"BroadcastHashJoin [{key}" in plan
