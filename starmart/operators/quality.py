@@ -34,18 +34,15 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: rows, nulls and exact distinct non-null values (one pass)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null_{c}"),
-                 F.count_distinct(F.col(c)).alias(f"_distinct_{c}")]
-    one = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{c}").alias("null_count"),
-                 F.col(f"_distinct_{c}").alias("distinct_count")) for c in df.columns]))
-    return (one.select(F.col("_rows").alias("row_count"), stacked.alias("_c"))
-            .select(F.lit(table_name).alias("table_name"), "_c.column_name", "row_count",
-                    "_c.null_count", "_c.distinct_count"))
+    """One row per column: rows, nulls and exact distinct non-null values.
+
+    Each column is counted on its own, so a task holds the distinct values of one column and not of all.
+    """
+    return union_all([
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col(c).isNull(), 1)).alias("null_count"),
+               F.count_distinct(F.col(c)).alias("distinct_count"))
+        .select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), "row_count", "null_count",
+                "distinct_count") for c in df.columns])
 
 
 def rule_reasons(rules: dict[str, Column]) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from starmart.operators.graph import bipartite_components
 from starmart.operators.keys import assign_dense_keys
 from starmart.operators.pairs import verified_overlaps
+from starmart.operators.quality import column_profile
 from starmart.operators.sessions import sessionize
 from starmart.operators.topk import top_k_per_group
 from starmart.plans.models import rating_graph_components
@@ -146,3 +147,24 @@ def test_bucketed_dense_keys_match_sorted_order(spark, partitions):
     want = {v: i + 1 for i, v in enumerate(sorted(values))}
     want[None] = len(values) + 1
     assert got == want
+
+
+def plan_steps(df):
+    """Names of the physical steps, the last one first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip(" :+-*()0123456789").split("(")[0].split(" ")[0] for line in plan.splitlines()]
+
+
+def test_ratings_are_shuffled_before_copies_are_looked_for(spark, data_dir):
+    distinct = Staging.read(spark, f"{data_dir}/sf0.001").distinct_ratings
+    steps = plan_steps(distinct)
+    assert "Exchange" in steps
+    after_exchange = steps[len(steps) - 1 - steps[::-1].index("Exchange"):]
+    assert not any("Aggregate" in s for s in after_exchange)
+
+
+def test_profile_holds_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "a"), (None, None)], "n long, s string")
+    profile = column_profile(rows, "t")
+    assert "Expand" not in plan_steps(profile)
+    assert {tuple(r) for r in profile.collect()} == {("t", "n", 4, 1, 2), ("t", "s", 4, 2, 1)}
