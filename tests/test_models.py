@@ -197,6 +197,12 @@ def test_later_ratings_are_read_once_for_their_predictions(spark):
         assert plan.count("FileScan parquet") == 1
 
 
+def test_classifier_stores_the_distinct_ratings_once(spark):
+    """Copies are removed once for the offsets, the curve and the scores, not anew for each."""
+    plan = models.recommend_flag_classifier(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan()
+    assert "hashpartitioning(id" not in plan.toString() and "ratings_distinct" in plan.toString()
+
+
 def test_rated_movies_are_found_without_removing_copies_first(spark):
     """Copies of a rating name the same user and movie, so only these two columns are read and shuffled."""
     plan = models.top_n_recommendations(Staging.read(spark, sf("sf0.001")))._jdf.queryExecution().executedPlan()
