@@ -108,6 +108,15 @@ def test_clusters_are_a_fixed_point(spark):
     assert set(assign) <= set(range(8))
 
 
+def test_clusters_settle_within_k_means(spark, monkeypatch):
+    """Users who still change cluster are moved by k-means itself; one check of its centres is left."""
+    checks = []
+    nearest = models._nearest
+    monkeypatch.setattr(models, "_nearest", lambda *args: checks.append(1) or nearest(*args))
+    models.user_clusters(Staging.read(spark, sf("sf0.001")))
+    assert len(checks) == 1
+
+
 def test_approximations_within_bounds(spark):
     st = Staging.read(spark, sf("sf0.01"))
     rows = _ratings("sf0.01")
