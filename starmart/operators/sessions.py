@@ -4,17 +4,16 @@ A row starts a session when it is the user's first row or comes more than
 ``gap`` after the user's previous row.  Windows run per (user, hour slice):
 the first row of a slice compares with the last row of the user's previous
 non-empty slice, and session numbers are offset by the session starts of
-the earlier slices.  Both come from a per-slice summary whose size is
+the earlier slices.  Both come from one per-slice summary whose size is
 bounded by the hours in the data, not by the rows, so a user with a large
 share of all ratings is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 from starmart.functions.calendar import MICROS_PER_HOUR, epoch_micros
 
 
@@ -30,37 +29,37 @@ def sessionize(events: DataFrame, user: str, ts: str, tiebreak: str,
     hash partitioning by (user, slice) and the rows are shuffled once.
     """
     gap = gap_seconds * 1_000_000
-    rows = (events.withColumn("_u", F.struct(F.col(user).alias("k")))
+    # The rows carry the user once, as the struct: it is shuffled with every row.
+    rows = (events.withColumn("_u", F.struct(F.col(user).alias("k"))).drop(user)
             .withColumn("_t", epoch_micros(ts))
             .withColumn("_slice", F.floor(F.col("_t") / MICROS_PER_HOUR)))
-    in_slice = Window.partitionBy("_u", "_slice").orderBy("_t", tiebreak)
     by_slice = Window.partitionBy("_u").orderBy("_slice")
 
-    # Last time of the previous non-empty slice of the same user.
-    slices = rows.groupBy("_u", "_slice").agg(F.max("_t").alias("_last"))
-    slices = slices.select("_u", "_slice", F.lag("_last").over(by_slice).alias("_before"))
-
-    flagged = (rows.join(slices, ["_u", "_slice"])
-               .withColumn("_prev", F.coalesce(F.lag("_t").over(in_slice), F.col("_before")))
-               .withColumn("_start", (F.col("_prev").isNull()
-                                      | ((F.col("_t") - F.col("_prev")) > gap)).cast("int")))
+    def starts(*order: str) -> Column:
+        """1 for a row that starts a session after an earlier row of its slice, else 0."""
+        before = F.lag("_t").over(Window.partitionBy("_u", "_slice").orderBy(*order))
+        return F.coalesce((F.col("_t") - before > gap).cast("int"), F.lit(0))
 
-    # Session starts in the user's earlier slices give each slice its offset.
-    starts = flagged.groupBy("_u", "_slice").agg(F.sum("_start").alias("_starts"))
-    offsets = starts.select(
-        "_u", "_slice",
-        F.coalesce(F.sum("_starts").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    numbered = (flagged.join(offsets, ["_u", "_slice"])
-                .withColumn("session_no",
-                            (F.col("_offset") + F.sum("_start").over(
-                                in_slice.rowsBetween(Window.unboundedPreceding, 0))).cast("int")))
-    return numbered.drop("_u", "_t", "_slice", "_before", "_prev", "_start", "_offset")
+    # Times alone tell how many sessions start in each slice, and whether its first row starts one.
+    before = F.lag("_last").over(by_slice)
+    slices = (rows.select("_u", "_slice", "_t", starts("_t").alias("_start")).groupBy("_u", "_slice")
+              .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_start").alias("_within"))
+              .withColumn("_new", F.coalesce((F.col("_first") - before > gap).cast("int"), F.lit(1))))
+    offsets = slices.select("_u", "_slice", (F.sum(F.col("_new") + F.col("_within")).over(
+        by_slice.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_within")).alias("_offset"))
+    so_far = Window.partitionBy("_u", "_slice").orderBy("_t", tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("_start", starts("_t", tiebreak)).join(offsets, ["_u", "_slice"]).select(
+        *[F.col("_u.k").alias(c) if c == user else F.col(c) for c in events.columns],
+        (F.col("_offset") + F.sum("_start").over(so_far)).cast("int").alias("session_no")))
 
 
 def session_summary(sessions: DataFrame, user: str, ts: str, item: str) -> DataFrame:
-    """One row per (user, session_no): start, end, rows and distinct items."""
+    """One row per (user, session_no): start, end, rows and distinct items.
+
+    A session's rows mostly lie in one task already, which sends its items as
+    one set; counting distinct items directly would shuffle every row again.
+    """
     return (sessions.groupBy(user, "session_no")
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                  F.count(F.lit(1)).alias("ratings"),
-                 F.count_distinct(item).alias("distinct_movies")))
+                 F.size(F.collect_set(item)).cast("long").alias("distinct_movies")))

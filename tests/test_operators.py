@@ -15,7 +15,7 @@ from starmart.operators.graph import bipartite_components
 from starmart.operators.keys import assign_dense_keys
 from starmart.operators.pairs import verified_overlaps
 from starmart.operators.quality import column_profile
-from starmart.operators.sessions import sessionize
+from starmart.operators.sessions import session_summary, sessionize
 from starmart.operators.topk import top_k_per_group
 from starmart.plans.models import rating_graph_components
 from starmart.sources.staging import Staging
@@ -76,6 +76,16 @@ def test_sessionize_matches_sequential_scan(spark):
     assert got == want
 
 
+def test_sessions_are_summed_up_without_moving_every_row(spark):
+    """Distinct items travel as one set per session and task; a missing item is not counted."""
+    rows = [(1, 1, dt.datetime(2001, 1, 1), m) for m in (5, 5, 6, None)]
+    df = spark.createDataFrame(rows, "user_id long, session_no int, rated_at timestamp_ntz, movie_id long")
+    summary = session_summary(df, "user_id", "rated_at", "movie_id")
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r.ratings, r.distinct_movies) for r in summary.collect()] == [(4, 2)]
+
+
+
 def test_overlap_pairs_match_brute_force(spark):
     rnd = random.Random(3)
     members = {(f"t{rnd.randint(0, 30)}", rnd.choice([0] * 40 + list(range(60))))
