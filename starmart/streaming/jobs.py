@@ -223,32 +223,22 @@ def current_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions not superseded by a later recomputation of their user.
 
     Each stored session carries the batch that computed it and that batch's
-    cut (the time from which it recomputed the user).  A session is
-    superseded when a later batch recomputed its user from a cut at or
-    before its start.  The smallest cut among later batches comes from a
-    running minimum over one row per (user, batch).
+    cut (the time from which it recomputed the user; null if nothing was
+    stored before).  A session is superseded when a later batch recomputed
+    its user from a cut at or before its start.  A user has at most a few
+    sessions per hour, so all of them fit one window.
     """
-    cuts = sessions.select("_u", "batch_id", "cut").distinct()
-    later = Window.partitionBy("_u").orderBy(F.col("batch_id").desc()).rowsBetween(
+    later = Window.partitionBy("_u").orderBy(F.col("batch_id").cast("long").desc()).rangeBetween(
         Window.unboundedPreceding, -1)
-    cuts = cuts.select("_u", "batch_id", F.min("cut").over(later).alias("_later_cut"))
-    return (sessions.join(cuts, ["_u", "batch_id"])
+    return (sessions.withColumn("_later_cut", F.min("cut").over(later))
             .where(F.col("_later_cut").isNull() | (F.col("session_start") < F.col("_later_cut")))
             .drop("_later_cut"))
 
 
 def number_sessions(sessions: DataFrame) -> DataFrame:
-    """session_no 1, 2, .. per user by start, numbered per (user, month) plus earlier months."""
-    month = F.year("session_start") * 12 + F.month("session_start")
-    b = sessions.withColumn("_m", month)
-    counts = b.groupBy("_u", "_m").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_u").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_u", "_m", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
-                            .alias("_offset"))
-    within = Window.partitionBy("_u", "_m").orderBy("session_start")
-    return (b.join(offsets, ["_u", "_m"])
-            .withColumn("session_no", (F.col("_offset") + F.row_number().over(within)).cast("int"))
-            .drop("_m", "_offset"))
+    """session_no 1, 2, .. per user by start."""
+    by_start = Window.partitionBy("_u").orderBy("session_start")
+    return sessions.withColumn("session_no", F.row_number().over(by_start))
 
 
 def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpoint: str,
@@ -287,24 +277,24 @@ def user_sessions_stream(spark: SparkSession, root: str, warehouse: str, checkpo
         if not exists(events_path):
             return
         events = spark.read.parquet(events_path)
-        touched = (events.where(F.col("batch_id") == batch_id).groupBy("_u")
-                   .agg(F.min("rated_at").alias("_first_new")))
+        cuts = None
         if exists(sessions_path):
+            touched = (events.where(F.col("batch_id") == batch_id).groupBy("_u")
+                       .agg(F.min("rated_at").alias("_first_new")))
             reach = (current_sessions(spark.read.parquet(sessions_path))
                      .join(touched, "_u")
                      .where(F.col("session_end") >= F.col("_first_new") - gap)
                      .groupBy("_u").agg(F.min("session_start").alias("_reach")))
             cuts = touched.join(reach, "_u", "left").select(
                 "_u", F.least("_first_new", F.coalesce("_reach", "_first_new")).alias("cut"))
-        else:
-            cuts = touched.select("_u", F.col("_first_new").alias("cut"))
-        history = (events.join(cuts, "_u").where(F.col("rated_at") >= F.col("cut"))
-                   .drop("batch_id"))
-        sessions = (session_summary(sessionize(history, "user_id", "rated_at", "id",
+            events = events.join(cuts, "_u").where(F.col("rated_at") >= F.col("cut"))
+        sessions = (session_summary(sessionize(events.select(*RATING_COLUMNS), "user_id", "rated_at", "id",
                                                gap_seconds), "user_id", "rated_at", "movie_id")
                     .select(F.struct(F.col("user_id").alias("k")).alias("_u"), "session_start",
-                            "session_end", "ratings", "distinct_movies")
-                    .join(cuts, "_u"))
+                            "session_end", "ratings", "distinct_movies"))
+        # Without stored sessions all events are new, and there is nothing to supersede.
+        sessions = sessions.join(cuts, "_u") if cuts else sessions.withColumn(
+            "cut", F.lit(None).cast("timestamp_ntz"))
         (sessions.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(sessions_path))

@@ -50,3 +50,17 @@ def test_sessions_start_with_a_file_without_times(spark, tmp_path):
 def test_every_cohort_is_active_in_its_first_month(spark):
     rows = analytics.cohort_retention(Staging.read(spark, sf("odd"))).where("months_since = 0")
     assert rows.count() > 10 and rows.where(F.col("active_users") != F.col("cohort_size")).count() == 0
+
+
+def test_superseded_sessions_are_found_in_one_pass(spark):
+    """A later batch that recomputed the user from 10 o'clock replaces what the first one stored from then on."""
+    def at(hour: int) -> dt.datetime:
+        return dt.datetime(2001, 1, 1, hour)
+
+    stored = spark.createDataFrame(
+        [((1,), at(9), None, 0), ((1,), at(11), None, 0), ((1,), at(10), at(10), 1), ((2,), at(12), None, 0)],
+        "_u struct<k: long>, session_start timestamp_ntz, cut timestamp_ntz, batch_id int")
+    current = streaming.number_sessions(streaming.current_sessions(stored))
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r["_u"].k, r.session_no, r.session_start) for r in current.collect()} == {
+        (1, 1, at(9)), (1, 2, at(10)), (2, 1, at(12))}
